@@ -145,3 +145,18 @@ def case_resolution_stats(cases: DataFrame) -> DataFrame:
     medians = exact_median_by(hours, "day", "hours", "median_hours_to_close")
     return daily.join(medians, "day", "left")
 
+
+
+# Reference SQL: daily case workload by UTC opening day, exact median hours.
+CASE_RESOLUTION_SQL = """
+SELECT CAST(timezone('UTC', opened_at) AS DATE) AS day,
+       count(*) AS cases_opened,
+       count(closed_at) AS cases_closed,
+       count(*) FILTER (WHERE lower(trim(outcome)) = 'confirmed_fraud') AS confirmed,
+       count(*) FILTER (WHERE lower(trim(outcome)) = 'legitimate') AS legitimate,
+       count(*) FILTER (WHERE lower(trim(outcome)) = 'inconclusive') AS inconclusive,
+       count(*) FILTER (WHERE closed_at IS NULL) AS open_cases,
+       median(epoch(closed_at) - epoch(opened_at)) / 3600.0 AS median_hours_to_close
+FROM case_outcomes
+GROUP BY 1
+"""

@@ -48,3 +48,12 @@ def archive_row_counts(archive: DataFrame) -> DataFrame:
     """Distinct archive rows with how often each occurs (null equals null,
     NaN equals NaN)."""
     return archive.groupBy(*ARCHIVE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+# Reference SQL: distinct archive rows with their repeat counts.
+ARCHIVE_ROW_COUNTS_SQL = """
+SELECT transaction_id, account_id, amount, channel, merchant, location, event_time,
+       count(*) AS copies
+FROM raw_archive
+GROUP BY transaction_id, account_id, amount, channel, merchant, location, event_time
+"""

@@ -46,3 +46,14 @@ def offset_gaps(records: DataFrame) -> DataFrame:
         "last_missing",
         (F.col("last_missing") - F.col("first_missing") + 1).alias("missing_count"),
     )
+
+
+# Reference SQL: gaps between consecutive present offsets of each partition.
+OFFSET_GAPS_SQL = """
+SELECT msg_partition, msg_offset + 1 AS first_missing, next_offset - 1 AS last_missing,
+       next_offset - msg_offset - 1 AS missing_count
+FROM (SELECT msg_partition, msg_offset,
+             lead(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS next_offset
+      FROM (SELECT DISTINCT msg_partition, msg_offset FROM txn_messages) p) s
+WHERE next_offset - msg_offset > 1
+"""

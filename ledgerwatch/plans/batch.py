@@ -288,3 +288,26 @@ def account_case_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def scored_with_event_date(spark: SparkSession, folder: str) -> DataFrame:
     return scored_rows(spark, folder).select(*SCORED_COLUMNS, F.to_date("event_time").alias("event_date"))
+
+
+# Learned fraud probability -------------------------------------------------
+
+
+def fraud_model_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on resolved cases, save the model under the shared checkpoint
+    folder, and return its held-out evaluation and coefficients."""
+    from ledgerwatch.operators import model
+    from ledgerwatch.session import work_dir
+
+    valid = valid_rows(spark, folder)
+    cases = case_rows(spark, folder)
+    fitted = model.train(valid, cases)
+    fitted.write().save(work_dir(spark, "fraud_model"))
+    return model.evaluate(fitted, valid, cases)
+
+
+def fraud_model_score(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerwatch.operators import model
+
+    valid = valid_rows(spark, folder)
+    return model.score(model.train(valid, case_rows(spark, folder)), valid)
