@@ -8,7 +8,7 @@ held-out rows measure its quality (area under the ROC curve).
 Features are built-in Column expressions of the transaction itself: the log
 amount, whether the event happened at night (21:00 to 01:59 UTC, when
 confirmed fraud is far more common), whether it came through internet
-banking, and their interaction. Training is Spark ML logistic regression,
+banking. Training is Spark ML logistic regression,
 distributed over the labeled rows; scoring is a projection, so it adds no
 shuffle.
 """
@@ -26,15 +26,19 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.codec import normalized_id
 from ledgerwatch.operators.cases import labels
 
-FEATURES = ("log_amount", "log_amount_sq", "night", "internet", "night_internet")
+FEATURES = ("log_amount", "night", "internet")
 NIGHT_HOURS = (21, 22, 23, 0, 1)
 HOLDOUT_SEED = "fraud-model-holdout"
 HOLDOUT_PERCENT = 20
 
 
+def _bucket(match_id: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(HOLDOUT_SEED), match_id), F.lit(buckets))
+
+
 def held_out(match_id: Column) -> Column:
     """True for the fixed, seeded 20% of normalized ids kept for evaluation."""
-    return F.pmod(F.xxhash64(F.lit(HOLDOUT_SEED), match_id), F.lit(100)) < HOLDOUT_PERCENT
+    return _bucket(match_id, 100) < HOLDOUT_PERCENT
 
 
 def features(valid: DataFrame) -> DataFrame:
@@ -46,10 +50,8 @@ def features(valid: DataFrame) -> DataFrame:
         "msg_id",
         normalized_id(F.col("transaction_id")).alias("match_id"),
         log_amount.alias("log_amount"),
-        (log_amount * log_amount).alias("log_amount_sq"),
         night.alias("night"),
         internet.alias("internet"),
-        (night * internet).alias("night_internet"),
     )
 
 
@@ -58,9 +60,7 @@ def labeled_features(valid: DataFrame, cases: DataFrame) -> DataFrame:
     return rows.join(labels(cases), "match_id").withColumn("held_out", held_out(F.col("match_id")))
 
 
-def train(valid: DataFrame, cases: DataFrame, reg_param: float = 0.001) -> PipelineModel:
-    """Fit on labeled rows outside the held-out split."""
-    training = labeled_features(valid, cases).where(~F.col("held_out"))
+def _fit(training: DataFrame, reg_param: float) -> PipelineModel:
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
@@ -70,6 +70,23 @@ def train(valid: DataFrame, cases: DataFrame, reg_param: float = 0.001) -> Pipel
     return pipeline.fit(training)
 
 
+def train(valid: DataFrame, cases: DataFrame, reg_param: float = 0.001) -> PipelineModel:
+    """Fit on labeled rows outside the held-out split."""
+    return _fit(labeled_features(valid, cases).where(~F.col("held_out")), reg_param)
+
+
+def cross_validated_auc(valid: DataFrame, cases: DataFrame, folds: int = 5, reg_param: float = 0.001) -> list[float]:
+    """Area under ROC of each of ``folds`` models, each fitted without one
+    hash fold of labeled ids and evaluated on that fold only."""
+    rows = labeled_features(valid, cases).withColumn("fold", _bucket(F.col("match_id"), folds))
+    evaluator = BinaryClassificationEvaluator(labelCol="label")
+    aucs = []
+    for k in range(folds):
+        fitted = _fit(rows.where(F.col("fold") != k), reg_param)
+        aucs.append(evaluator.evaluate(fitted.transform(rows.where(F.col("fold") == k))))
+    return aucs
+
+
 def score(model: PipelineModel, valid: DataFrame) -> DataFrame:
     """(msg_id, fraud_probability) for every valid row, never null."""
     scored = model.transform(features(valid))

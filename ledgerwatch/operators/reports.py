@@ -18,11 +18,8 @@ from ledgerwatch.functions import validation
 from ledgerwatch.functions.rules import STANDARD, RuleSet
 from ledgerwatch.operators.ranking import global_rank
 
-_ONE = F.lit(1)
-
-
 def _count() -> Column:
-    return F.count(_ONE)
+    return F.count(F.lit(1))
 
 
 def _alerts() -> Column:
