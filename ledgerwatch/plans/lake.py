@@ -16,8 +16,7 @@ from ledgerwatch.operators import archive as arc
 from ledgerwatch.operators import shapes
 from ledgerwatch.operators.audit import sink_consistency
 from ledgerwatch.plans import batch
-from ledgerwatch.plans.streams import run_full_job
-from ledgerwatch.sources.topic import landed_topic
+from ledgerwatch.plans.streams import landed_source, run_full_job
 from ledgerwatch.streaming.job import TransactionStreamJob
 from ledgerwatch.schema import ARCHIVE_COLUMNS, TRANSACTION_COLUMNS, WAREHOUSE_COLUMNS
 from ledgerwatch.session import use_utc, work_dir
@@ -159,7 +158,7 @@ def daily_batch_refresh(spark: SparkSession, folder: str, day: dt.date = dt.date
     refresh, whose incremental load is the warehouse's only writer."""
     use_utc(spark)
     root = work_dir(spark, "daily_batch_refresh")
-    job = TransactionStreamJob(landed_topic(folder), f"{root}/lake", f"{root}/checkpoints")
+    job = TransactionStreamJob(landed_source(spark, folder), f"{root}/lake", f"{root}/checkpoints")
     job.run(spark, outputs=("raw", "invalid", "processed"))
     warehouse = Endpoint.files(f"{root}/warehouse")
     return daily_refresh(spark, job.lake_root, warehouse, job.checkpoint("daily_load"), f"{root}/reports", day)

@@ -30,9 +30,14 @@ OPERATIONAL_COLUMNS = SCORED_COLUMNS
 WAREHOUSE_TABLE_COLUMNS = ("msg_id", *WAREHOUSE_COLUMNS)
 
 
+def landed_source(spark: SparkSession, folder: str) -> TopicSource:
+    """The landed topic, spread over every core of the session."""
+    return landed_topic(folder, min_partitions=spark.sparkContext.defaultParallelism)
+
+
 def _setup(spark: SparkSession, folder: str, name: str) -> tuple[TopicSource, str]:
     use_utc(spark)
-    return landed_topic(folder), work_dir(spark, name)
+    return landed_source(spark, folder), work_dir(spark, name)
 
 
 def _job(source: TopicSource, root: str, **kwargs) -> TransactionStreamJob:

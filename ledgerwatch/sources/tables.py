@@ -20,9 +20,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer splits than the session has
+    cores (a small file with one row group is read by one task), so decoding
+    runs on every core. Scans of large tables already have at least that many
+    splits and are returned unchanged, so they are never shuffled here."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Landed topic records (``txn_messages``) as a static table."""
-    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(folder, "txn_messages"))
+    scan = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(folder, "txn_messages"))
+    return spread_small_input(scan)
 
 
 def raw_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,10 @@ class TopicSource:
     required and ``max_per_trigger`` maps to ``maxOffsetsPerTrigger``. Any
     file format (``parquet`` by default) reads landed records from ``path``;
     ``max_per_trigger`` then maps to ``maxFilesPerTrigger``.
+
+    ``min_partitions`` spreads each micro-batch over at least that many
+    tasks: Kafka splits large offset ranges itself (``minPartitions``, no
+    shuffle); a file source that arrives in fewer splits is round-robined.
     """
 
     format: str = "parquet"
@@ -57,6 +61,7 @@ class TopicSource:
     servers: str | None = None
     topic: str | None = None
     max_per_trigger: int | None = None
+    min_partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def _kafka_options(self) -> dict[str, str]:
@@ -76,13 +81,18 @@ class TopicSource:
             opts = self._kafka_options()
             if self.max_per_trigger:
                 opts["maxOffsetsPerTrigger"] = str(self.max_per_trigger)
+            if self.min_partitions:
+                opts["minPartitions"] = str(self.min_partitions)
             return from_kafka_records(spark.readStream.format("kafka").options(**opts).load())
         if not self.path:
             raise ValueError("a file topic source needs a path")
         reader = spark.readStream.format(self.format).schema(TOPIC_RECORD_SCHEMA)
         if self.max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_per_trigger))
-        return reader.options(**self.options).load(self.path)
+        records = reader.options(**self.options).load(self.path)
+        if self.min_partitions:
+            records = records.repartition(self.min_partitions)
+        return records
 
     def read_batch(self, spark: SparkSession) -> DataFrame:
         if self.format == "kafka":
