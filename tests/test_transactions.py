@@ -140,11 +140,18 @@ def test_valid_and_invalid_partition_the_table(spark, data_dir, folder):
     assert v.union(i).distinct().count() == recs.count()
 
 
-def test_decode_parses_once(spark, data_dir):
-    from ledgerwatch.sources.tables import topic_records
-
-    scored = tx.scored(tx.decode(topic_records(spark, f"{data_dir}/sf0.001")))
-    plan = scored._jdf.queryExecution().executedPlan().toString()
+def test_decode_parses_once_and_adds_no_shuffle(spark, data_dir):
+    import contextlib
+    import io
+
+    from ledgerwatch.schema import TOPIC_RECORD_SCHEMA
+
+    scan = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{data_dir}/sf0.001/txn_messages.parquet")
+    scored = tx.scored(tx.decode(scan))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        scored.explain()
+    plan = out.getvalue()
     assert plan.count("from_json") == 1
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
