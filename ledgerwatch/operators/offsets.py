@@ -1,9 +1,11 @@
 """Missing offset ranges per topic partition.
 
-A window ordered by offset over a whole partition would put every record of
-that partition in one task. Instead, gap edges are found with anti-joins on
-(partition, offset +- 1), which shuffle evenly because offsets are unique
-within a partition. Only the edge rows, two per gap, are then ordered.
+A window ordered by offset over a whole topic partition would put every
+record of that partition in one task. Offsets are instead cut into fixed
+buckets of ``bucket_size`` consecutive offsets: gaps inside a bucket come
+from a window over that bucket only (at most ``bucket_size`` rows per task),
+and gaps between buckets from each bucket's smallest and largest offset,
+a table with one row per bucket. The records are scanned once.
 """
 
 from __future__ import annotations
@@ -11,40 +13,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKET_SIZE = 1 << 20
 
-def offset_gaps(records: DataFrame) -> DataFrame:
+
+def offset_gaps(records: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """(msg_partition, first_missing, last_missing, missing_count) for each
     maximal run of absent offsets between a partition's smallest and largest
-    present offset."""
-    present = records.select("msg_partition", "msg_offset").distinct()
-    bounds = present.groupBy("msg_partition").agg(
-        F.min("msg_offset").alias("_lo"), F.max("msg_offset").alias("_hi")
+    present offset. Repeated offsets are harmless."""
+    offsets = records.select(
+        "msg_partition",
+        "msg_offset",
+        F.floor(F.col("msg_offset") / F.lit(bucket_size)).alias("_bucket"),
     )
-    nxt = present.select("msg_partition", (F.col("msg_offset") - 1).alias("msg_offset"))
-    prv = present.select("msg_partition", (F.col("msg_offset") + 1).alias("msg_offset"))
-    # A present offset whose successor is absent opens a gap (unless it is the
-    # partition's last offset); one whose predecessor is absent closes one.
-    starts = (
-        present.join(nxt, ["msg_partition", "msg_offset"], "left_anti")
-        .join(bounds, "msg_partition")
-        .where(F.col("msg_offset") < F.col("_hi"))
-        .select("msg_partition", (F.col("msg_offset") + 1).alias("first_missing"))
+    in_bucket = Window.partitionBy("msg_partition", "_bucket").orderBy("msg_offset")
+    inside = (
+        offsets.withColumn("_prev", F.lag("msg_offset").over(in_bucket))
+        .where(F.col("msg_offset") - F.col("_prev") > 1)
+        .select("msg_partition", (F.col("_prev") + 1).alias("first_missing"), (F.col("msg_offset") - 1).alias("last_missing"))
     )
-    ends = (
-        present.join(prv, ["msg_partition", "msg_offset"], "left_anti")
-        .join(bounds, "msg_partition")
-        .where(F.col("msg_offset") > F.col("_lo"))
-        .select("msg_partition", (F.col("msg_offset") - 1).alias("last_missing"))
+    buckets = offsets.groupBy("msg_partition", "_bucket").agg(
+        F.min("msg_offset").alias("_lo"), F.max("msg_offset").alias("_hi")
     )
-    by_start = Window.partitionBy("msg_partition").orderBy("first_missing")
-    by_end = Window.partitionBy("msg_partition").orderBy("last_missing")
-    s = starts.withColumn("_k", F.row_number().over(by_start))
-    e = ends.withColumn("_k", F.row_number().over(by_end))
-    return s.join(e, ["msg_partition", "_k"]).select(
-        "msg_partition",
-        "first_missing",
-        "last_missing",
-        (F.col("last_missing") - F.col("first_missing") + 1).alias("missing_count"),
+    # One row per non-empty bucket, so this window is small by construction.
+    across = (
+        buckets.withColumn("_prev_hi", F.lag("_hi").over(Window.partitionBy("msg_partition").orderBy("_bucket")))
+        .where(F.col("_lo") - F.col("_prev_hi") > 1)
+        .select("msg_partition", (F.col("_prev_hi") + 1).alias("first_missing"), (F.col("_lo") - 1).alias("last_missing"))
+    )
+    return inside.unionByName(across).withColumn(
+        "missing_count", F.col("last_missing") - F.col("first_missing") + 1
     )
 
 

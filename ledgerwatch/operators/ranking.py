@@ -5,6 +5,10 @@ sorts every row in one task. These operators instead range-partition the
 rows by the full sort key, so one hot group is split across many tasks,
 number rows within each sorted partition, and add the row counts of all
 earlier partitions, which form a table with one row per partition.
+
+The sorted, locally numbered rows are written once to the shared checkpoint
+folder: every later step reads that copy, so the input is computed once and
+the numbering cannot change if a lost executor forces a recomputation.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.session import checkpoint_root
+
 # monotonically_increasing_id puts the partition index above bit 33.
 _ROW_BITS = 33
 
@@ -26,9 +32,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     )
+    checkpoint_root(df.sparkSession)
     local = sorted_rows.withColumn(
         "_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
-    )
+    ).checkpoint(eager=True)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so this window is small by construction.
     offsets = sizes.select(

@@ -1,20 +1,18 @@
 """Text diagnostics: merchant spelling variants and schema drift in bodies.
 
-Python runs only as Arrow-batched pandas UDFs, and only on reduced input:
-merchant normalisation sees each distinct merchant text once (after a
-grouped count), and key extraction sees only bodies that Spark's own key
-reader rejects (those with NaN or Infinity amounts).
+Python runs only as an Arrow-batched pandas UDF on reduced input: merchant
+normalisation sees each distinct merchant text once, after a grouped count.
+Key extraction is built-in JSON functions only.
 """
 
 from __future__ import annotations
 
-import json
 import sys
 import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,42 +46,27 @@ def merchant_text_variants(valid: DataFrame) -> DataFrame:
     )
 
 
-class _Members(list):
-    """Member (name, value) pairs of one decoded JSON object."""
+# A bare non-finite number token in value position (after ':', '[' or ',' and
+# before ',', ']' or '}'), which the transaction decoder accepts but Spark's
+# key reader rejects.
+NON_FINITE_VALUE = r"([:\[,]\s*)[+-]?(NaN|Infinity)(\s*[,\]}])"
 
 
-def _top_level_keys(text: str | None) -> list[str] | None:
-    if text is None:
-        return None
-    try:
-        obj, _ = json.JSONDecoder(object_pairs_hook=_Members).raw_decode(text.lstrip())
-    except ValueError:
-        return None
-    if not isinstance(obj, _Members):
-        return None
-    return [k for k, _ in obj]
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def top_level_keys(texts: pd.Series) -> pd.Series:
-    """Top-level member names of a JSON object body that may contain the
-    non-standard number tokens NaN and Infinity; null when not an object."""
-    return texts.map(_top_level_keys)
+def top_level_keys(body: Column) -> Column:
+    """Top-level member names of a JSON object body, null when the body is
+    not one object. Bodies the key reader rejects only for NaN/Infinity
+    values are read again with those values written as 0; member names are
+    unaffected because the tokens are only rewritten in value position."""
+    direct = F.json_object_keys(body)
+    retried = F.json_object_keys(F.regexp_replace(body, NON_FINITE_VALUE, "$10$3"))
+    return F.coalesce(direct, F.when(body.rlike("(NaN|Infinity)"), retried))
 
 
 def unknown_payload_keys(records: DataFrame) -> DataFrame:
     """(member_name, messages): top-level members outside the fixed schema."""
     text = F.col("value").cast("string")
-    bodies = records.where(F.is_valid_utf8(text)).select(text.alias("body"))
-    keyed = bodies.withColumn("keys", F.json_object_keys("body"))
-    fast = keyed.where(F.col("keys").isNotNull()).select("keys")
-    # Spark's key reader rejects NaN/Infinity tokens that the decoder accepts.
-    slow = (
-        keyed.where(F.col("keys").isNull() & F.col("body").rlike("(NaN|Infinity)"))
-        .select(top_level_keys("body").alias("keys"))
-        .where(F.col("keys").isNotNull())
-    )
-    names = fast.unionByName(slow).select(F.explode(F.array_distinct("keys")).alias("member_name"))
+    bodies = records.where(F.is_valid_utf8(text)).select(top_level_keys(text).alias("keys"))
+    names = bodies.select(F.explode(F.array_distinct("keys")).alias("member_name"))
     return (
         names.where(~F.col("member_name").isin(*WIRE_FIELDS))
         .groupBy("member_name")

@@ -17,6 +17,19 @@ from ledgerwatch.sinks.published import PublishedTable
 from helpers import body, records
 
 
+class _Members(list):
+    """Member (name, value) pairs of one decoded JSON object."""
+
+
+def _python_top_level_keys(text_body):
+    """Independent key lister: Python's JSON reader accepts NaN/Infinity."""
+    try:
+        obj, _ = json.JSONDecoder(object_pairs_hook=_Members).raw_decode(text_body.lstrip())
+    except ValueError:
+        return None
+    return [k for k, _ in obj] if isinstance(obj, _Members) else None
+
+
 def _multiset(df):
     def norm(v):
         return "NaN" if isinstance(v, float) and v != v else v
@@ -97,7 +110,7 @@ def test_unknown_payload_keys_against_python(spark, data_dir):
         if r.value is None:
             continue
         try:
-            keys = text._top_level_keys(bytes(r.value).decode("utf-8"))
+            keys = _python_top_level_keys(bytes(r.value).decode("utf-8"))
         except UnicodeDecodeError:
             continue
         for k in set(keys or []):
@@ -106,6 +119,14 @@ def test_unknown_payload_keys_against_python(spark, data_dir):
     assert got == want
 
 
+def test_top_level_keys_with_non_finite_values(spark):
+    # Bodies made up for the test.
+    bodies = ['{"a": NaN, "b": [Infinity, 1], "c": {"d": -Infinity}}', '{"x": "NaN, not a number"}', '[1, 2]', '{"a": 1']
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = [r.k for r in df.select(text.top_level_keys(F.col("body")).alias("k")).collect()]
+    assert got == [["a", "b", "c"], ["x"], None, None]
+
+
 @pytest.mark.parametrize("name", ["raw_archive_dedup", "archive_quality_report", "offset_gap_report", "case_resolution_stats"])
 def test_reference_sql(spark, data_dir, name):
     import math
