@@ -158,6 +158,17 @@ def fraud_rate_by(scored: DataFrame, key: str) -> DataFrame:
     )
 
 
+def fraud_rate_by_location_daily(scored: DataFrame) -> DataFrame:
+    """Per event day and location text (exact; null is its own group): rows,
+    flagged rows and their share."""
+    return (
+        _timed(scored)
+        .groupBy(F.to_date("event_time").alias("day"), "location")
+        .agg(_count().alias("txn_count"), _alerts().alias("fraud_alerts"))
+        .withColumn("fraud_rate", _rate("fraud_alerts", "txn_count"))
+    )
+
+
 def risk_score_distribution(scored: DataFrame) -> DataFrame:
     return (
         _timed(scored)

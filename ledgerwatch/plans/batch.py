@@ -197,6 +197,10 @@ def fraud_rate_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fraud_rate_by(scored_rows(spark, folder), "merchant")
 
 
+def fraud_rate_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.fraud_rate_by_location_daily(scored_rows(spark, folder))
+
+
 def risk_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.risk_score_distribution(scored_rows(spark, folder))
 

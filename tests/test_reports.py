@@ -228,3 +228,15 @@ def test_transactions_per_minute_and_daily(spark, odd, scored_pd):
     assert sum(got.values()) == len(s)
     daily = {r.day: r.txn_count for r in batch.daily_trends(spark, odd).collect()}
     assert daily == s.groupby(s.event_time.dt.date).size().to_dict()
+
+
+def test_fraud_rate_by_location_daily(spark, odd, scored_pd):
+    s = scored_pd[scored_pd.event_time.notna()].copy()
+    s["day"] = s.event_time.dt.date
+    s["location"] = s["location"].fillna("<null>")
+    g = s.groupby(["day", "location"]).agg(txn_count=("msg_id", "size"), fraud_alerts=("is_fraud", "sum")).reset_index()
+    got = batch.fraud_rate_by_location(spark, odd).fillna({"location": "<null>"}).toPandas()
+    m = got.merge(g, on=["day", "location"], suffixes=("", "_want"))
+    assert len(m) == len(g) == len(got)
+    assert (m.txn_count == m.txn_count_want).all() and (m.fraud_alerts == m.fraud_alerts_want).all()
+    assert np.allclose(m.fraud_rate, m.fraud_alerts / m.txn_count)
