@@ -57,3 +57,23 @@ SELECT transaction_id, account_id, amount, channel, merchant, location, event_ti
 FROM raw_archive
 GROUP BY transaction_id, account_id, amount, channel, merchant, location, event_time
 """
+
+
+# Reference SQL over the valid rows of ``transactions.TRANSACTIONS_SQL_CTE``:
+# ids on two or more valid rows, and the first valid copy of each body.
+def _valid_sql(select: str) -> str:
+    from ledgerwatch.operators.transactions import TRANSACTIONS_SQL_CTE
+
+    return TRANSACTIONS_SQL_CTE + select
+
+
+DUPLICATE_TRANSACTION_IDS_SQL = _valid_sql("""
+SELECT transaction_id, count(*) AS copies, count(DISTINCT value) AS distinct_bodies,
+       min(timezone('UTC', msg_time)) AS first_msg_time, max(timezone('UTC', msg_time)) AS last_msg_time
+FROM valid GROUP BY 1 HAVING count(*) >= 2
+""")
+
+MESSAGE_DEDUP_SQL = _valid_sql("""
+SELECT msg_id, transaction_id, account_id, amount, channel, merchant, location, event_time
+FROM valid QUALIFY row_number() OVER (PARTITION BY value ORDER BY msg_id) = 1
+""")

@@ -53,3 +53,15 @@ UNION ALL SELECT 'null_channel', null_channel, total_rows FROM t
 UNION ALL SELECT 'null_location', null_location, total_rows FROM t
 UNION ALL SELECT 'null_event_time', null_event_time, total_rows FROM t
 """
+
+
+# Reference SQL: the same nine checks over all decoded topic records.
+def _decoded_quality_sql() -> str:
+    from ledgerwatch.operators.transactions import TRANSACTIONS_SQL_CTE
+
+    return TRANSACTIONS_SQL_CTE + ARCHIVE_QUALITY_SQL.replace("FROM raw_archive)", "FROM decoded)").replace(
+        "WITH t AS (", ", t AS ("
+    )
+
+
+DATA_QUALITY_SQL = _decoded_quality_sql()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import validation
 from ledgerwatch.functions.rules import STANDARD, RuleSet
+from ledgerwatch.operators import transactions as tx
 from ledgerwatch.operators.ranking import global_rank
 
 def _count() -> Column:
@@ -308,3 +309,143 @@ def rule_set_comparison(valid: DataFrame, left: RuleSet, right: RuleSet) -> Data
             F.count_if("_rf").alias("high_value_flagged"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over the scored, decoded and
+# invalid rows stated in ``transactions.TRANSACTIONS_SQL_CTE``. Times are UTC
+# wall-clock times; money sums are plain double sums.
+_CTE = tx.TRANSACTIONS_SQL_CTE
+
+TRANSACTIONS_PER_MINUTE_SQL = _CTE + """
+SELECT date_trunc('minute', event_time) AS minute, count(*) AS txn_count, sum(amount) AS total_amount
+FROM scored WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+FRAUD_ALERT_COUNT_SQL = _CTE + """
+SELECT count(*) AS txn_count, count(*) FILTER (WHERE is_fraud) AS fraud_alerts FROM scored
+"""
+
+FAILED_TRANSACTIONS_SQL = _CTE + """
+SELECT reject_reasons[1] AS reason, count(*) AS txn_count FROM invalid GROUP BY 1
+"""
+
+VOLUME_BY_REGION_SQL = _CTE + """
+SELECT location, count(*) AS txn_count, sum(amount) AS total_amount FROM scored GROUP BY 1
+"""
+
+TOP_MERCHANTS_SQL = _CTE + """
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, merchant) AS INTEGER) AS rank,
+       merchant, txn_count, total_amount
+FROM (SELECT merchant, count(*) AS txn_count, sum(amount) AS total_amount FROM scored GROUP BY 1) g
+QUALIFY rank <= 5
+"""
+
+TOP_ACCOUNTS_SQL = _CTE + """
+SELECT CAST(row_number() OVER (ORDER BY txn_count DESC, account_id) AS INTEGER) AS rank,
+       account_id, txn_count, total_amount, fraud_alerts
+FROM (SELECT account_id, count(*) AS txn_count, sum(amount) AS total_amount,
+             count(*) FILTER (WHERE is_fraud) AS fraud_alerts
+      FROM scored WHERE account_id IS NOT NULL GROUP BY 1) g
+QUALIFY rank <= 10
+"""
+
+DAILY_TRENDS_SQL = _CTE + """
+SELECT CAST(event_time AS DATE) AS day, count(*) AS txn_count, sum(amount) AS total_amount
+FROM scored WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+FRAUD_TRENDS_SQL = _CTE + """
+SELECT CAST(event_time AS DATE) AS day, count(*) AS txn_count,
+       count(*) FILTER (WHERE is_fraud) AS fraud_alerts,
+       count(*) FILTER (WHERE is_fraud) / count(*) AS fraud_rate
+FROM scored WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+DAILY_KPIS_SQL = _CTE + """
+SELECT DATE '2026-03-10' AS day, count(*) AS txn_count,
+       count(*) FILTER (WHERE msg_id IN (SELECT msg_id FROM scored WHERE is_fraud)) AS fraud_alerts,
+       count(*) FILTER (WHERE msg_id IN (SELECT msg_id FROM invalid)) AS failed_count
+FROM decoded WHERE CAST(event_time AS DATE) = DATE '2026-03-10'
+"""
+
+ACCOUNT_BEHAVIOR_SQL = _CTE + """
+SELECT account_id, count(*) AS txn_count, sum(amount) AS total_amount, max(amount) AS max_amount,
+       count(DISTINCT merchant) AS merchant_count, count(*) FILTER (WHERE is_fraud) AS fraud_alerts
+FROM scored GROUP BY 1
+"""
+
+CHANNEL_HOURLY_MIX_SQL = _CTE + """
+SELECT date_trunc('hour', event_time) AS hour, channel, count(*) AS txn_count, sum(amount) AS total_amount
+FROM scored WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+MERCHANT_DAILY_VOLUME_SQL = _CTE + """
+SELECT CAST(event_time AS DATE) AS day, merchant, count(*) AS txn_count, sum(amount) AS total_amount,
+       count(*) FILTER (WHERE is_fraud) AS fraud_alerts
+FROM scored WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+FRAUD_RATE_BY_CHANNEL_SQL = _CTE + """
+SELECT channel, count(*) AS txn_count, count(*) FILTER (WHERE is_fraud) AS fraud_alerts,
+       count(*) FILTER (WHERE is_fraud) / count(*) AS fraud_rate
+FROM scored GROUP BY 1
+"""
+
+FRAUD_RATE_BY_MERCHANT_SQL = _CTE + """
+SELECT merchant, count(*) AS txn_count, count(*) FILTER (WHERE is_fraud) AS fraud_alerts,
+       count(*) FILTER (WHERE is_fraud) / count(*) AS fraud_rate
+FROM scored GROUP BY 1
+"""
+
+FRAUD_RATE_BY_LOCATION_SQL = _CTE + """
+SELECT CAST(event_time AS DATE) AS day, location, count(*) AS txn_count,
+       count(*) FILTER (WHERE is_fraud) AS fraud_alerts,
+       count(*) FILTER (WHERE is_fraud) / count(*) AS fraud_rate
+FROM scored WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+RISK_SCORE_DISTRIBUTION_SQL = _CTE + """
+SELECT CAST(event_time AS DATE) AS day, risk_score, count(*) AS txn_count
+FROM scored WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+ACCOUNT_VELOCITY_WINDOWS_SQL = _CTE + """
+SELECT account_id, window_start, window_start + INTERVAL 10 MINUTE AS window_end,
+       count(*) AS txn_count, sum(amount) AS total_amount, count(*) FILTER (WHERE is_fraud) AS fraud_alerts
+FROM (SELECT *, date_trunc('hour', event_time) + to_minutes(CAST(10 * (minute(event_time) // 10) AS BIGINT)) AS window_start
+      FROM scored WHERE account_id IS NOT NULL AND event_time IS NOT NULL) s
+GROUP BY 1, 2 HAVING count(*) >= 5
+"""
+
+LATE_ARRIVALS_SQL = _CTE + """
+SELECT msg_id, transaction_id, event_time, timezone('UTC', msg_time) AS msg_time,
+       (epoch_us(timezone('UTC', msg_time)) - epoch_us(event_time)) // 1000000 AS lag_seconds
+FROM valid
+WHERE event_time IS NOT NULL AND epoch_us(timezone('UTC', msg_time)) - epoch_us(event_time) > 300000000
+"""
+
+REJECT_REASON_TRENDS_SQL = _CTE + """
+SELECT CAST(timezone('UTC', msg_time) AS DATE) AS day, reason, count(*) AS txn_count
+FROM (SELECT msg_time, unnest(reject_reasons) AS reason FROM invalid) r GROUP BY 1, 2
+"""
+
+RULE_SET_COMPARISON_SQL = _CTE + """
+SELECT risk_score AS standard_score,
+       CAST(CASE WHEN amount > 100000 THEN 95 WHEN amount > 50000 THEN 70 WHEN amount > 20000 THEN 40 ELSE 10 END AS INTEGER) AS high_value_score,
+       count(*) AS txn_count, count(*) FILTER (WHERE is_fraud) AS standard_flagged,
+       count(*) FILTER (WHERE amount > 50000) AS high_value_flagged
+FROM scored GROUP BY 1, 2
+"""
+
+COMPLIANCE_REPORT_SQL = _CTE + """
+SELECT CAST(row_number() OVER (ORDER BY amount DESC, transaction_id, msg_id) AS INTEGER) AS rank,
+       msg_id, transaction_id, account_id, amount, channel, merchant, location, event_time, risk_score
+FROM scored
+WHERE is_fraud AND event_time >= TIMESTAMP '2026-03-08 00:00:00' AND event_time < TIMESTAMP '2026-03-15 00:00:00'
+"""
+
+CONSOLE_PREVIEW_SQL = _CTE + """
+SELECT CAST(row_number() OVER (ORDER BY transaction_id, msg_id) AS INTEGER) AS rank,
+       msg_id, transaction_id, account_id, amount, channel, merchant, location, event_time, risk_score, is_fraud
+FROM scored QUALIFY rank <= 100
+"""

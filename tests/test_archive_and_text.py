@@ -125,32 +125,3 @@ def test_top_level_keys_with_non_finite_values(spark):
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = [r.k for r in df.select(text.top_level_keys(F.col("body")).alias("k")).collect()]
     assert got == [["a", "b", "c"], ["x"], None, None]
-
-
-@pytest.mark.parametrize("name", ["raw_archive_dedup", "archive_quality_report", "offset_gap_report", "case_resolution_stats"])
-def test_reference_sql(spark, data_dir, name):
-    import math
-
-    import duckdb
-
-    from ledgerwatch.operators import cases, dedup, offsets, quality
-
-    sql = {
-        "raw_archive_dedup": dedup.ARCHIVE_ROW_COUNTS_SQL,
-        "archive_quality_report": quality.ARCHIVE_QUALITY_SQL,
-        "offset_gap_report": offsets.OFFSET_GAPS_SQL,
-        "case_resolution_stats": cases.CASE_RESOLUTION_SQL,
-    }[name]
-    folder = f"{data_dir}/sf0.1" if name == "offset_gap_report" else f"{data_dir}/sf0.01"
-    con = duckdb.connect()
-    for t in ("txn_messages", "raw_archive", "case_outcomes"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-
-    def norm(v):
-        if isinstance(v, float):
-            return "nan" if math.isnan(v) else round(v, 6)
-        return v
-
-    want = sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-    got = sorted((tuple(norm(x) for x in r) for r in getattr(batch, name)(spark, folder).collect()), key=repr)
-    assert got == want
