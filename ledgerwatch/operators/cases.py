@@ -160,3 +160,57 @@ SELECT CAST(timezone('UTC', opened_at) AS DATE) AS day,
 FROM case_outcomes
 GROUP BY 1
 """
+
+
+# Reference SQL over scored rows (``transactions.TRANSACTIONS_SQL_CTE``) and
+# case_outcomes: ids matched trimmed and lower-cased, latest case per id.
+def _cases_sql(select: str) -> str:
+    from ledgerwatch.operators.transactions import TRANSACTIONS_SQL_CTE
+
+    return TRANSACTIONS_SQL_CTE + r""", case_ids AS (
+  SELECT nullif(lower(regexp_replace(transaction_id, '^\s+|\s+$', '', 'g')), '') AS match_id, *
+  FROM case_outcomes
+), latest AS (
+  SELECT match_id, lower(trim(outcome)) AS outcome, closed_at
+  FROM case_ids WHERE match_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY opened_at DESC, case_id DESC) = 1
+), scored_ids AS (
+  SELECT nullif(lower(regexp_replace(transaction_id, '^\s+|\s+$', '', 'g')), '') AS match_id, * FROM scored
+)
+""" + select
+
+
+COMPLIANCE_CASE_QUEUE_SQL = _cases_sql("""
+SELECT msg_id, transaction_id, account_id, amount, event_time, risk_score
+FROM scored_ids s
+WHERE is_fraud AND (match_id IS NULL OR match_id NOT IN (SELECT match_id FROM latest))
+""")
+
+RULE_BACKTEST_SQL = _cases_sql("""
+, labeled AS (
+  SELECT s.amount, l.outcome = 'confirmed_fraud' AS positive
+  FROM scored_ids s JOIN latest l USING (match_id)
+  WHERE l.outcome IN ('confirmed_fraud', 'legitimate')
+), flags AS (
+  SELECT 'standard' AS rule_set, amount > 8000 AS flag, positive FROM labeled
+  UNION ALL SELECT 'high_value', amount > 50000, positive FROM labeled
+), counts AS (
+  SELECT rule_set, count(*) FILTER (WHERE flag AND positive) AS tp, count(*) FILTER (WHERE flag AND NOT positive) AS fp,
+         count(*) FILTER (WHERE NOT flag AND positive) AS fn, count(*) FILTER (WHERE NOT flag AND NOT positive) AS tn
+  FROM flags GROUP BY 1
+)
+SELECT rule_set, tp, fp, fn, tn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+FROM counts
+""")
+
+ACCOUNT_CASE_EXPOSURE_SQL = _cases_sql("""
+SELECT s.account_id, count(*) AS covered_txns,
+       count(*) FILTER (WHERE l.outcome = 'confirmed_fraud') AS confirmed_txns,
+       sum(s.amount) FILTER (WHERE l.outcome = 'confirmed_fraud') AS confirmed_amount,
+       count(*) FILTER (WHERE l.closed_at IS NULL) AS open_txns
+FROM scored_ids s JOIN latest l USING (match_id)
+WHERE s.account_id IS NOT NULL
+GROUP BY 1
+""")

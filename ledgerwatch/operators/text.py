@@ -72,3 +72,20 @@ def unknown_payload_keys(records: DataFrame) -> DataFrame:
         .groupBy("member_name")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
+
+
+# Reference SQL (DuckDB) over valid rows: merchant spellings that normalize
+# (NFC, surrounding white space removed, lower-cased) to the same name.
+def _variants_sql() -> str:
+    from ledgerwatch.operators.transactions import TRANSACTIONS_SQL_CTE
+
+    return TRANSACTIONS_SQL_CTE + r"""
+SELECT normalized_name, list_sort(list(merchant)) AS variants, sum(n) AS txn_count
+FROM (SELECT merchant, count(*) AS n,
+             lower(regexp_replace(nfc_normalize(merchant), '^\s+|\s+$', '', 'g')) AS normalized_name
+      FROM valid GROUP BY merchant) m
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
+MERCHANT_TEXT_VARIANTS_SQL = _variants_sql()

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from ledgerwatch.operators import cases, dedup, offsets, quality, reports, transactions
+from ledgerwatch.operators import cases, dedup, offsets, quality, reports, text, transactions
 from ledgerwatch.plans import batch
 
 REFERENCE = {
@@ -44,6 +44,10 @@ REFERENCE = {
     "data_quality_report": quality.DATA_QUALITY_SQL,
     "duplicate_transaction_ids": dedup.DUPLICATE_TRANSACTION_IDS_SQL,
     "message_dedup": dedup.MESSAGE_DEDUP_SQL,
+    "compliance_case_queue": cases.COMPLIANCE_CASE_QUEUE_SQL,
+    "rule_backtest": cases.RULE_BACKTEST_SQL,
+    "account_case_exposure": cases.ACCOUNT_CASE_EXPOSURE_SQL,
+    "merchant_text_variants": text.MERCHANT_TEXT_VARIANTS_SQL,
 }
 
 
