@@ -21,9 +21,6 @@ from ledgerwatch.functions.codec import normalized_id, normalized_outcome
 from ledgerwatch.functions.rules import HIGH_VALUE, STANDARD
 from ledgerwatch.operators.ranking import exact_median_by
 
-OUTCOMES = ("confirmed_fraud", "legitimate", "inconclusive")
-
-
 def latest_cases(cases: DataFrame) -> DataFrame:
     """One row per matchable id: its latest case's outcome, times and id."""
     keyed = cases.select(

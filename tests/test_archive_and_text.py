@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import unicodedata
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import archive as arc
