@@ -49,7 +49,7 @@ def merchant_text_variants(valid: DataFrame) -> DataFrame:
 # A bare non-finite number token in value position (after ':', '[' or ',' and
 # before ',', ']' or '}'), which the transaction decoder accepts but Spark's
 # key reader rejects.
-NON_FINITE_VALUE = r"([:\[,]\s*)[+-]?(NaN|Infinity)(\s*[,\]}])"
+NON_FINITE_VALUE = r"([:\[,]\s*)[+-]?(NaN|Infinity)(?=\s*[,\]}])"
 
 
 def top_level_keys(body: Column) -> Column:
@@ -58,7 +58,7 @@ def top_level_keys(body: Column) -> Column:
     values are read again with those values written as 0; member names are
     unaffected because the tokens are only rewritten in value position."""
     direct = F.json_object_keys(body)
-    retried = F.json_object_keys(F.regexp_replace(body, NON_FINITE_VALUE, "$10$3"))
+    retried = F.json_object_keys(F.regexp_replace(body, NON_FINITE_VALUE, "$10"))
     return F.coalesce(direct, F.when(body.rlike("(NaN|Infinity)"), retried))
 
 

@@ -120,7 +120,13 @@ def test_unknown_payload_keys_against_python(spark, data_dir):
 
 def test_top_level_keys_with_non_finite_values(spark):
     # Bodies made up for the test.
-    bodies = ['{"a": NaN, "b": [Infinity, 1], "c": {"d": -Infinity}}', '{"x": "NaN, not a number"}', '[1, 2]', '{"a": 1']
+    bodies = [
+        '{"a": NaN, "b": [Infinity, 1], "c": {"d": -Infinity}}',
+        '{"x": "NaN, not a number"}',
+        '[1, 2]',
+        '{"a": 1',
+        '{"m": [NaN,NaN, -Infinity], "n": NaN}',
+    ]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = [r.k for r in df.select(text.top_level_keys(F.col("body")).alias("k")).collect()]
-    assert got == [["a", "b", "c"], ["x"], None, None]
+    assert got == [["a", "b", "c"], ["x"], None, None, ["m", "n"]]
