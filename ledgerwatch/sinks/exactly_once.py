@@ -14,6 +14,7 @@ batches of the run are appended directly, with no read.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,12 @@ STREAM_COL = "stream_name"
 BATCH_COL = "batch_id"
 
 
+def stream_identity(name: str, checkpoint: str) -> str:
+    """Name that pairs with batch ids: batch ids restart with a new
+    checkpoint, so the identity includes a digest of the checkpoint path."""
+    return f"{name}-{hashlib.sha1(checkpoint.encode('utf-8')).hexdigest()[:12]}"
+
+
 @dataclass
 class BatchKeyedAppend:
     endpoint: Endpoint

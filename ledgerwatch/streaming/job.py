@@ -21,7 +21,7 @@ from ledgerwatch.functions.rules import STANDARD, RuleSet
 from ledgerwatch.operators import transactions as tx
 from ledgerwatch.schema import SCORED_COLUMNS, TRANSACTION_COLUMNS
 from ledgerwatch.sinks.endpoint import Endpoint
-from ledgerwatch.sinks.exactly_once import BatchKeyedAppend
+from ledgerwatch.sinks.exactly_once import BatchKeyedAppend, stream_identity
 from ledgerwatch.sources.topic import TopicSource
 from ledgerwatch.streaming.fanout import BatchFanout
 
@@ -115,9 +115,10 @@ class TransactionStreamJob:
                 self.trigger,
             )
         if "fanout" in outputs and (self.operational or self.warehouse):
+            identity = stream_identity(self.name, self.checkpoint("fanout"))
             self.fanout = BatchFanout(
-                BatchKeyedAppend(self.operational, self.name) if self.operational else None,
-                BatchKeyedAppend(self.warehouse, self.name) if self.warehouse else None,
+                BatchKeyedAppend(self.operational, identity) if self.operational else None,
+                BatchKeyedAppend(self.warehouse, identity) if self.warehouse else None,
                 Endpoint.files(self.checkpoint("fanout_batches")),
             )
             scored = tx.scored(tx.decode(self.source.read_stream(spark)), self.rules)

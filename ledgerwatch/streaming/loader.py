@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.operators import shapes
 from ledgerwatch.sinks.endpoint import Endpoint
-from ledgerwatch.sinks.exactly_once import BatchKeyedAppend
+from ledgerwatch.sinks.exactly_once import BatchKeyedAppend, stream_identity
 from ledgerwatch.streaming.job import apply_trigger
 
 PROCESSED_SCHEMA = T.StructType(
@@ -48,7 +48,7 @@ def load_processed_zone(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.parquet(processed_path)
-    sink = BatchKeyedAppend(warehouse, "lake_to_warehouse")
+    sink = BatchKeyedAppend(warehouse, stream_identity("lake_to_warehouse", checkpoint))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sink.write(shapes.warehouse_conform(batch), batch_id)
