@@ -101,3 +101,26 @@ def test_operational_table_write_types(spark, folder):
     table = lake.operational_table_write(spark, folder)
     assert dict(table.dtypes)["amount"] == "decimal(12,2)" and dict(table.dtypes)["account_id"] == "bigint"
     assert table.count() == batch.scored_rows(spark, folder).count()
+
+
+def test_daily_refresh_is_idempotent(spark, folder, scratch):
+    import datetime as dt
+
+    from ledgerwatch.sinks.endpoint import Endpoint
+    from ledgerwatch.streaming.job import TransactionStreamJob
+
+    job = TransactionStreamJob(streams.landed_source(spark, folder), f"{scratch}/lake", f"{scratch}/ck")
+    job.run(spark, outputs=("raw", "invalid", "processed"))
+    warehouse = Endpoint.files(f"{scratch}/warehouse")
+    day = dt.date(2026, 3, 10)
+
+    def refresh():
+        summary = lake.daily_refresh(spark, job.lake_root, warehouse, job.checkpoint("load"), f"{scratch}/reports", day)
+        return sorted(tuple(r) for r in summary.collect())
+
+    first = refresh()
+    kpis = spark.read.parquet(f"{scratch}/reports/daily_kpis").collect()
+    assert refresh() == first
+    assert spark.read.parquet(f"{scratch}/reports/daily_kpis").collect() == kpis
+    assert warehouse.read(spark).count() == batch.scored_rows(spark, folder).count()
+    assert len(kpis) == 1 and kpis[0].txn_count == batch.daily_kpis(spark, folder, day).first().txn_count
