@@ -159,6 +159,21 @@ GROUP BY 1
 """
 
 
+def case_backlog_by_age(cases: DataFrame, as_of) -> DataFrame:
+    """Cases open at ``as_of`` (opened at or before it, not closed by then),
+    counted by age in whole days, with the oldest opening time per age."""
+    open_then = cases.where(
+        (F.col("opened_at") <= F.lit(as_of))
+        & (F.col("closed_at").isNull() | (F.col("closed_at") > F.lit(as_of)))
+    )
+    age = F.floor(
+        (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("opened_at")) / F.lit(86_400_000_000)
+    ).cast("long")
+    return open_then.groupBy(age.alias("age_days")).agg(
+        F.count(F.lit(1)).alias("open_cases"), F.min("opened_at").alias("oldest_opened_at")
+    )
+
+
 # Reference SQL over scored rows (``transactions.TRANSACTIONS_SQL_CTE``) and
 # case_outcomes: ids matched trimmed and lower-cased, latest case per id.
 def _cases_sql(select: str) -> str:

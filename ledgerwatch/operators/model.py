@@ -111,3 +111,14 @@ def evaluate(model: PipelineModel, valid: DataFrame, cases: DataFrame) -> DataFr
     metrics.append(("intercept", float(lr.intercept)))
     metrics += [(f"coef_{name}", float(c)) for name, c in zip(FEATURES, lr.coefficients.toArray())]
     return valid.sparkSession.createDataFrame(metrics, "metric string, value double")
+
+
+def score_drift(scores: DataFrame, valid: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per event day: row count and the nine deciles of the fraud
+    probability, from a bounded-memory quantile sketch per day."""
+    rows = scores.join(valid.select("msg_id", "event_time"), "msg_id").where(F.col("event_time").isNotNull())
+    quantiles = [round(0.1 * k, 1) for k in range(1, 10)]
+    return rows.groupBy(F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("fraud_probability", quantiles, accuracy).alias("deciles"),
+    )

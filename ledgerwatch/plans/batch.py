@@ -310,6 +310,21 @@ def fraud_model_train(spark: SparkSession, folder: str) -> DataFrame:
     return model.evaluate(fitted, valid, cases)
 
 
+def case_backlog_by_age(
+    spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2026, 3, 31, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    return cs.case_backlog_by_age(case_rows(spark, folder), as_of)
+
+
+def model_score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily deciles of the learned fraud probability, to watch for drift."""
+    from ledgerwatch.operators import model
+
+    valid = valid_rows(spark, folder)
+    scores = model.score(model.train(valid, case_rows(spark, folder)), valid)
+    return model.score_drift(scores, valid)
+
+
 def fraud_model_score(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerwatch.operators import model
 

@@ -131,3 +131,17 @@ def test_case_resolution_stats_on_tables(spark, data_dir):
             assert r.median_hours_to_close == pytest.approx(med[r.day])
         else:
             assert pd.isna(r.median_hours_to_close)
+
+
+def test_case_backlog_by_age_against_python(spark, data_dir):
+    as_of = dt.datetime(2026, 3, 31, tzinfo=UTC)
+    cases = batch.case_rows(spark, f"{data_dir}/odd")
+    got = {r.age_days: r.open_cases for r in cs.case_backlog_by_age(cases, as_of).collect()}
+    want = {}
+    for r in cases.collect():
+        opened = r.opened_at.replace(tzinfo=UTC)
+        closed = r.closed_at.replace(tzinfo=UTC) if r.closed_at else None
+        if opened <= as_of and (closed is None or closed > as_of):
+            age = int((as_of - opened).total_seconds() // 86400)
+            want[age] = want.get(age, 0) + 1
+    assert got == want

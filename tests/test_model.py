@@ -35,3 +35,24 @@ def test_held_out_split_is_fixed_and_about_a_fifth(spark):
     assert 0.18 < share < 0.22
     again = ids.select(model.held_out(F.col("m")).cast("int").alias("h")).agg(F.avg("h")).first()[0]
     assert share == again
+
+
+def test_score_drift_deciles_within_bounds(spark):
+    import datetime as dt
+    import math
+    import random
+
+    rnd = random.Random(2)
+    rows = [(i, rnd.random(), dt.datetime(2026, 3, 1 + i % 3, 12)) for i in range(3000)]
+    rows.append((9999, 0.5, None))
+    valid = spark.createDataFrame([(i, t) for i, _, t in rows], "msg_id long, event_time timestamp")
+    scores = spark.createDataFrame([(i, p) for i, p, _ in rows], "msg_id long, fraud_probability double")
+    got = {r.day: r for r in model.score_drift(scores, valid).collect()}
+    assert len(got) == 3
+    for day, r in got.items():
+        values = sorted(p for i, p, t in rows if t is not None and t.date() == day)
+        assert r.n == len(values)
+        for k, v in enumerate(r.deciles, start=1):
+            lo = values[max(math.ceil((0.1 * k - 0.01) * len(values)), 1) - 1]
+            hi = values[max(math.ceil((0.1 * k + 0.01) * len(values)), 1) - 1]
+            assert lo <= v <= hi
