@@ -449,3 +449,36 @@ SELECT CAST(row_number() OVER (ORDER BY transaction_id, msg_id) AS INTEGER) AS r
        msg_id, transaction_id, account_id, amount, channel, merchant, location, event_time, risk_score, is_fraud
 FROM scored QUALIFY rank <= 100
 """
+
+
+def account_spend_anomaly(scored: DataFrame, factor: float = 3.0, days: int = 30) -> DataFrame:
+    """Rows whose amount exceeds ``factor`` times the account's mean amount
+    over the ``days`` UTC days before the row's day.
+
+    A window over each account's transactions would put a hot account in one
+    task. Instead rows are first summed per (account, day); the trailing
+    window runs over those daily rows (at most one per account and day), and
+    the baseline is joined back on (account, day).
+    """
+    rows = scored.where(F.col("account_id").isNotNull() & F.col("event_time").isNotNull()).withColumn(
+        "_day", F.unix_date(F.to_date("event_time"))
+    )
+    daily = rows.groupBy("account_id", "_day").agg(F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    trailing = Window.partitionBy("account_id").orderBy("_day").rangeBetween(-days, -1)
+    baseline = daily.select(
+        "account_id",
+        "_day",
+        F.sum("_sum").over(trailing).alias("_base_sum"),
+        F.sum("_n").over(trailing).alias("baseline_count"),
+    ).where(F.col("baseline_count") > 0)
+    joined = rows.join(baseline, ["account_id", "_day"])
+    mean = F.col("_base_sum") / F.col("baseline_count")
+    return joined.where(F.col("amount") > F.lit(factor) * mean).select(
+        "msg_id",
+        "account_id",
+        "event_time",
+        "amount",
+        mean.alias("baseline_mean"),
+        F.col("baseline_count").cast("long").alias("baseline_count"),
+        (F.col("amount") / mean).alias("ratio"),
+    )

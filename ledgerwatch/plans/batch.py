@@ -201,6 +201,10 @@ def fraud_rate_by_location(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fraud_rate_by_location_daily(scored_rows(spark, folder))
 
 
+def account_spend_anomaly(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    return reports.account_spend_anomaly(scored_rows(spark, folder), factor=factor)
+
+
 def risk_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.risk_score_distribution(scored_rows(spark, folder))
 

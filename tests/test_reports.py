@@ -240,3 +240,17 @@ def test_fraud_rate_by_location_daily(spark, odd, scored_pd):
     assert len(m) == len(g) == len(got)
     assert (m.txn_count == m.txn_count_want).all() and (m.fraud_alerts == m.fraud_alerts_want).all()
     assert np.allclose(m.fraud_rate, m.fraud_alerts / m.txn_count)
+
+
+def test_account_spend_anomaly_against_pandas(spark, odd, scored_pd):
+    s = scored_pd[scored_pd.account_id.notna() & scored_pd.event_time.notna()].copy()
+    s["day"] = s.event_time.dt.floor("D")
+    want = set()
+    by_account = {a: g for a, g in s.groupby("account_id")}
+    for r in s.itertuples():
+        g = by_account[r.account_id]
+        prior = g[(g.day < r.day) & (g.day >= r.day - pd.Timedelta(days=30))]
+        if len(prior) and r.amount > 3.0 * prior.amount.mean():
+            want.add(r.msg_id)
+    got = {r.msg_id for r in batch.account_spend_anomaly(spark, odd).collect()}
+    assert got == want
