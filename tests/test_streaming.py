@@ -148,3 +148,16 @@ def test_lake_to_warehouse_loads_each_file_once(spark, scratch):
     _job(scratch, landing).run(spark, outputs=("processed",))
     load()
     assert _ids(wh.read(spark)) == _ids(tx.scored(tx.decode(spark.read.parquet(landing))))
+
+
+def test_state_partitions_are_fixed_at_first_start(spark, scratch):
+    landing = f"{scratch}/landing"
+    _land(spark, landing, _bodies(6), 1)
+    source = TopicSource(format="parquet", path=landing)
+    totals = sr.merchant_totals(tx.scored(tx.decode(source.read_stream(spark))))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    await_all([sr.changelog_query(totals, f"{scratch}/log", f"{scratch}/ck", state_partitions=3)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    import os
+
+    assert sorted(os.listdir(f"{scratch}/ck/state/0")) == ["0", "1", "2", "_metadata"]
