@@ -161,3 +161,23 @@ def test_state_partitions_are_fixed_at_first_start(spark, scratch):
     import os
 
     assert sorted(os.listdir(f"{scratch}/ck/state/0")) == ["0", "1", "2", "_metadata"]
+
+
+def test_publish_a_stream_and_preview_the_job(spark, scratch):
+    from ledgerwatch.schema import ARCHIVE_SCHEMA
+    from ledgerwatch.streaming.publish import TopicSink, messages
+
+    # Archive rows made up for the test, landed as files and streamed.
+    rows = [("t1", "1", 10.5, "POS", "m", "x", "2026-02-01 00:00:00"), (None, None, float("nan"), None, None, None, None)]
+    spark.createDataFrame(rows, ARCHIVE_SCHEMA).write.parquet(f"{scratch}/archive")
+    stream = spark.readStream.schema(ARCHIVE_SCHEMA).parquet(f"{scratch}/archive")
+    sink = TopicSink("t", format="parquet", path=f"{scratch}/topic")
+    await_all([sink.publish(messages(stream), checkpoint=f"{scratch}/ck-pub")])
+    back = spark.read.parquet(f"{scratch}/topic").select(F.from_json(F.col("value").cast("string"), ARCHIVE_SCHEMA).alias("r"))
+    assert back.count() == 2
+
+    landing = f"{scratch}/landing"
+    _land(spark, landing, _bodies(3), 1)
+    job = TransactionStreamJob(TopicSource(format="parquet", path=landing), f"{scratch}/lake", f"{scratch}/ck", preview=True)
+    queries = job.run(spark, outputs=())
+    assert set(queries) == {"preview"}
