@@ -35,3 +35,28 @@ def with_event_date_from_text(archive: DataFrame) -> DataFrame:
     return archive.withColumn(
         "event_date", F.to_date(codec.archive_event_time(F.col("event_time")))
     )
+
+
+# Reference SQL (DuckDB) over raw_archive: replay under the standard rules,
+# and the compacted zone with its event dates.
+_ARCHIVE_TIME = r"""CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+     THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S') END"""
+
+RAW_REPLAY_SQL = r"""
+WITH a AS (
+  SELECT transaction_id, account_id, amount, channel, merchant, location, """ + _ARCHIVE_TIME + r""" AS event_time
+  FROM raw_archive
+)
+SELECT transaction_id, account_id, amount, channel, merchant, location, event_time,
+       CAST(CASE WHEN amount > 8000 THEN 95 WHEN amount > 5000 THEN 70 WHEN amount > 3000 THEN 40 ELSE 10 END AS INTEGER) AS risk_score,
+       amount > 8000 AS is_fraud
+FROM a
+WHERE transaction_id IS NOT NULL AND merchant IS NOT NULL AND amount IS NOT NULL
+  AND amount > 0 AND amount < 1000000 AND NOT isnan(amount)
+"""
+
+RAW_ZONE_COMPACTION_SQL = r"""
+SELECT transaction_id, account_id, amount, channel, merchant, location, event_time,
+       CAST(""" + _ARCHIVE_TIME + r""" AS DATE) AS event_date
+FROM raw_archive
+"""

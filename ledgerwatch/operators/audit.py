@@ -35,3 +35,18 @@ def sink_consistency(expected: DataFrame, sinks: Mapping[str, DataFrame], key: s
     )
     order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("sink"))
     return stats.orderBy(order).select("sink", "rows", "expected", "missing", "duplicated", "unexpected")
+
+
+# Reference SQL (DuckDB): what a correct run of the monitoring job reports,
+# every sink holding each scored row exactly once.
+def _audit_sql() -> str:
+    from ledgerwatch.operators.transactions import TRANSACTIONS_SQL_CTE
+
+    return TRANSACTIONS_SQL_CTE + """
+, n AS (SELECT count(*) AS expected FROM scored)
+SELECT sink, expected AS rows, expected, 0 AS missing, 0 AS duplicated, 0 AS unexpected
+FROM n CROSS JOIN (VALUES ('processed_zone'), ('operational'), ('warehouse')) s(sink)
+"""
+
+
+SINK_AUDIT_SQL = _audit_sql()

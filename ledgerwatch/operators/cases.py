@@ -226,3 +226,12 @@ FROM scored_ids s JOIN latest l USING (match_id)
 WHERE s.account_id IS NOT NULL
 GROUP BY 1
 """)
+
+CASE_BACKLOG_SQL = """
+SELECT CAST(floor((epoch_us(TIMESTAMPTZ '2026-03-31 00:00:00+00') - epoch_us(opened_at)) / 86400000000) AS BIGINT) AS age_days,
+       count(*) AS open_cases, min(timezone('UTC', opened_at)) AS oldest_opened_at
+FROM case_outcomes
+WHERE opened_at <= TIMESTAMPTZ '2026-03-31 00:00:00+00'
+  AND (closed_at IS NULL OR closed_at > TIMESTAMPTZ '2026-03-31 00:00:00+00')
+GROUP BY 1
+"""

@@ -482,3 +482,18 @@ def account_spend_anomaly(scored: DataFrame, factor: float = 3.0, days: int = 30
         F.col("baseline_count").cast("long").alias("baseline_count"),
         (F.col("amount") / mean).alias("ratio"),
     )
+
+ACCOUNT_SPEND_ANOMALY_SQL = _CTE + """
+, rows AS (SELECT *, CAST(event_time AS DATE) AS d FROM scored WHERE account_id IS NOT NULL AND event_time IS NOT NULL)
+, daily AS (SELECT account_id, d, sum(amount) AS s, count(*) AS n FROM rows GROUP BY 1, 2)
+, base AS (
+  SELECT account_id, d,
+         sum(s) OVER w AS base_sum, sum(n) OVER w AS base_n
+  FROM daily
+  WINDOW w AS (PARTITION BY account_id ORDER BY d RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT r.msg_id, r.account_id, r.event_time, r.amount, b.base_sum / b.base_n AS baseline_mean,
+       CAST(b.base_n AS BIGINT) AS baseline_count, r.amount / (b.base_sum / b.base_n) AS ratio
+FROM rows r JOIN base b USING (account_id, d)
+WHERE b.base_n > 0 AND r.amount > 3.0 * (b.base_sum / b.base_n)
+"""

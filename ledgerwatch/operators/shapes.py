@@ -78,3 +78,41 @@ def warehouse_conform(rows: DataFrame) -> DataFrame:
         F.col("is_fraud").cast("boolean").alias("is_fraud"),
     ]
     return df.select(*keep, *typed)
+
+
+# Reference SQL (DuckDB) for the shapes above, over the scored rows stated in
+# ``transactions.TRANSACTIONS_SQL_CTE``.
+def _scored_sql(select: str) -> str:
+    from ledgerwatch.operators.transactions import TRANSACTIONS_SQL_CTE
+
+    return TRANSACTIONS_SQL_CTE + select
+
+
+OPERATIONAL_PROJECTION_SQL = _scored_sql(r"""
+SELECT msg_id, transaction_id,
+       CASE WHEN regexp_full_match(trim(account_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(account_id) AS INTEGER) END AS account_id,
+       amount, channel, merchant, location, strftime(event_time, '%Y-%m-%d %H:%M:%S') AS event_time,
+       risk_score, is_fraud
+FROM scored
+""")
+
+OPERATIONAL_NARROW_SQL = _scored_sql("""
+SELECT msg_id, transaction_id, account_id, amount, risk_score, is_fraud, event_time AS timestamp FROM scored
+""")
+
+WAREHOUSE_PROJECTION_SQL = _scored_sql("""
+SELECT msg_id, transaction_id, account_id, amount, channel, merchant, location, event_time, risk_score, is_fraud
+FROM scored
+""")
+
+WAREHOUSE_CONFORM_SQL = _scored_sql("""
+SELECT msg_id, transaction_id, account_id, amount, channel AS transaction_type, merchant, event_time,
+       CAST(risk_score AS BIGINT) AS risk_score, is_fraud
+FROM scored
+""")
+
+PROCESSED_ZONE_SQL = _scored_sql("""
+SELECT msg_id, transaction_id, account_id, amount, channel, merchant, location, event_time, risk_score, is_fraud,
+       CAST(event_time AS DATE) AS event_date
+FROM scored
+""")

@@ -89,3 +89,18 @@ GROUP BY 1 HAVING count(*) >= 2
 
 
 MERCHANT_TEXT_VARIANTS_SQL = _variants_sql()
+
+
+# Reference SQL (DuckDB): top-level member names outside the fixed schema,
+# over bodies that are valid UTF-8 JSON objects.
+UNKNOWN_PAYLOAD_KEYS_SQL = """
+WITH bodies AS (SELECT try(decode(value)) AS body FROM txn_messages),
+objects AS (
+  SELECT body FROM bodies
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+),
+names AS (SELECT unnest(list_distinct(json_keys(body))) AS member_name FROM objects)
+SELECT member_name, count(*) AS messages FROM names
+WHERE member_name NOT IN ('transaction_id', 'account_id', 'amount', 'channel', 'merchant', 'location', 'timestamp')
+GROUP BY 1
+"""

@@ -45,3 +45,23 @@ def score_all(valid: DataFrame, rule_sets: list[RuleSet]) -> DataFrame:
         )
     ).alias("s")
     return valid.select("msg_id", per_set).select("msg_id", "s.*")
+
+
+# Reference SQL (DuckDB): every valid row against every rule set of the tier
+# table; the lowest-ranked matching tier decides.
+def _tier_sql() -> str:
+    from ledgerwatch.operators.transactions import TRANSACTIONS_SQL_CTE
+
+    return TRANSACTIONS_SQL_CTE + """
+, tiers AS (SELECT DISTINCT rule_set, tier_rank, amount_above, risk_score, is_fraud FROM risk_tiers)
+, sets AS (SELECT DISTINCT rule_set FROM tiers)
+SELECT v.msg_id, s.rule_set,
+       CAST(arg_min(t.risk_score, t.tier_rank) AS INTEGER) AS risk_score,
+       coalesce(arg_min(t.is_fraud, t.tier_rank), false) AS is_fraud
+FROM valid v CROSS JOIN sets s
+LEFT JOIN tiers t ON t.rule_set = s.rule_set AND (t.amount_above IS NULL OR v.amount > t.amount_above)
+GROUP BY v.msg_id, s.rule_set
+"""
+
+
+RULE_TABLE_SCORING_SQL = _tier_sql()

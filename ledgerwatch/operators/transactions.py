@@ -145,3 +145,25 @@ SELECT msg_id, transaction_id, account_id, amount, channel, merchant, location,
        risk_score, is_fraud
 FROM scored
 """
+
+RISK_SCORE_STANDARD_SQL = TRANSACTIONS_SQL_CTE + """
+SELECT msg_id, amount, risk_score FROM scored
+"""
+
+FRAUD_FLAG_STANDARD_SQL = TRANSACTIONS_SQL_CTE + """
+SELECT msg_id, amount, is_fraud FROM scored
+"""
+
+RISK_SCORE_HIGH_VALUE_SQL = TRANSACTIONS_SQL_CTE + """
+SELECT msg_id, amount,
+       CAST(CASE WHEN amount > 100000 THEN 95 WHEN amount > 50000 THEN 70 WHEN amount > 20000 THEN 40 ELSE 10 END AS INTEGER) AS risk_score
+FROM valid
+"""
+
+FRAUD_FLAG_HIGH_VALUE_SQL = TRANSACTIONS_SQL_CTE + """
+SELECT msg_id, amount, amount > 50000 AS is_fraud FROM valid
+"""
+
+TOPIC_RECORDS_SQL = """
+SELECT msg_id, msg_partition, msg_offset, msg_key, value, msg_time FROM txn_messages
+"""

@@ -7,8 +7,9 @@ import math
 import duckdb
 import pytest
 
-from ledgerwatch.operators import cases, dedup, offsets, quality, reports, text, transactions
-from ledgerwatch.plans import batch
+from ledgerwatch.operators import archive, audit, cases, dedup, offsets, quality, reports, shapes, text, tiers, transactions
+from ledgerwatch.plans import batch, lake, streams
+from ledgerwatch.streaming import reports as stream_reports
 
 REFERENCE = {
     "raw_archive_dedup": dedup.ARCHIVE_ROW_COUNTS_SQL,
@@ -48,6 +49,34 @@ REFERENCE = {
     "rule_backtest": cases.RULE_BACKTEST_SQL,
     "account_case_exposure": cases.ACCOUNT_CASE_EXPOSURE_SQL,
     "merchant_text_variants": text.MERCHANT_TEXT_VARIANTS_SQL,
+    "risk_score_standard": transactions.RISK_SCORE_STANDARD_SQL,
+    "fraud_flag_standard": transactions.FRAUD_FLAG_STANDARD_SQL,
+    "risk_score_high_value": transactions.RISK_SCORE_HIGH_VALUE_SQL,
+    "fraud_flag_high_value": transactions.FRAUD_FLAG_HIGH_VALUE_SQL,
+    "rule_table_scoring": tiers.RULE_TABLE_SCORING_SQL,
+    "operational_projection": shapes.OPERATIONAL_PROJECTION_SQL,
+    "operational_narrow_projection": shapes.OPERATIONAL_NARROW_SQL,
+    "warehouse_projection": shapes.WAREHOUSE_PROJECTION_SQL,
+    "warehouse_conform": shapes.WAREHOUSE_CONFORM_SQL,
+    "unknown_payload_keys": text.UNKNOWN_PAYLOAD_KEYS_SQL,
+    "case_backlog_by_age": cases.CASE_BACKLOG_SQL,
+    "account_spend_anomaly": reports.ACCOUNT_SPEND_ANOMALY_SQL,
+}
+
+# Jobs that stream or write: checked on one folder, through their plans.
+WRITING = {
+    "stream_source": (streams.stream_source, transactions.TOPIC_RECORDS_SQL),
+    "processed_zone_stream": (streams.processed_zone_stream, shapes.PROCESSED_ZONE_SQL),
+    "jdbc_append": (streams.jdbc_append, shapes.OPERATIONAL_PROJECTION_SQL),
+    "batch_fanout_sink": (streams.batch_fanout_sink, shapes.WAREHOUSE_CONFORM_SQL),
+    "lake_to_warehouse": (streams.lake_to_warehouse, shapes.WAREHOUSE_CONFORM_SQL),
+    "fraud_alert_stream": (streams.fraud_alert_stream, stream_reports.FRAUD_ALERT_STREAM_SQL),
+    "merchant_volume_stream": (streams.merchant_volume_stream, stream_reports.MERCHANT_VOLUME_SQL),
+    "daily_counts_stream": (streams.daily_counts_stream, stream_reports.DAILY_COUNTS_SQL),
+    "invalid_rate_stream": (streams.invalid_rate_stream, stream_reports.INVALID_RATE_SQL),
+    "sink_consistency_audit": (lake.sink_consistency_audit, audit.SINK_AUDIT_SQL),
+    "raw_replay": (lake.raw_replay, archive.RAW_REPLAY_SQL),
+    "raw_zone_compaction": (lake.raw_zone_compaction, archive.RAW_ZONE_COMPACTION_SQL),
 }
 
 
@@ -69,15 +98,13 @@ def _same(a, b):
     return a == b
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_query_matches_reference_sql(spark, data_dir, folder, name):
+def _check(spark, data_dir, folder, sql, job):
     path = f"{data_dir}/{folder}"
     con = duckdb.connect()
-    for t in ("txn_messages", "raw_archive", "case_outcomes"):
+    for t in ("txn_messages", "raw_archive", "case_outcomes", "risk_tiers"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
-    want = con.execute(REFERENCE[name]).fetchall()
-    got = getattr(batch, name)(spark, path).collect()
+    want = con.execute(sql).fetchall()
+    got = job(spark, path).collect()
     assert len(got) == len(want)
 
     def order(rows):
@@ -86,3 +113,15 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name):
     for g, w in zip(order(got), order(want)):
         assert len(g) == len(w)
         assert all(_same(a, b) for a, b in zip(g, w)), (g, w)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_query_matches_reference_sql(spark, data_dir, folder, name):
+    _check(spark, data_dir, folder, REFERENCE[name], getattr(batch, name))
+
+
+@pytest.mark.parametrize("name", sorted(WRITING))
+def test_writing_job_matches_reference_sql(spark, data_dir, name):
+    job, sql = WRITING[name]
+    _check(spark, data_dir, "odd", sql, job)
