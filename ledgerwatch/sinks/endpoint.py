@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
+# Declared type of the operational table's id column.
+OPERATIONAL_ID_TYPE = "transaction_id VARCHAR(50)"
+
+
 @dataclass(frozen=True)
 class Endpoint:
     format: str = "parquet"
@@ -26,6 +30,13 @@ class Endpoint:
     def jdbc(url: str, table: str, **options: str) -> "Endpoint":
         return Endpoint("jdbc", None, {"url": url, "dbtable": table, **options})
 
+    @staticmethod
+    def operational_table(url: str, table: str, **options: str) -> "Endpoint":
+        """The operational database table. When the writer creates it, the id
+        column is declared VARCHAR(50); the other typed columns (BIGINT,
+        DECIMAL(12,2), INTEGER, BOOLEAN, TIMESTAMP) follow from the DataFrame."""
+        return Endpoint.jdbc(url, table, createTableColumnTypes=OPERATIONAL_ID_TYPE, **options)
+
     @staticmethod
     def files(path: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> "Endpoint":
         return Endpoint(format, path, {}, tuple(partition_by))
