@@ -48,6 +48,7 @@ def features(valid: DataFrame) -> DataFrame:
     internet = F.coalesce(channel == "internet banking", F.lit(False)).cast("double")
     return valid.select(
         "msg_id",
+        "event_time",
         normalized_id(F.col("transaction_id")).alias("match_id"),
         log_amount.alias("log_amount"),
         night.alias("night"),
@@ -87,12 +88,11 @@ def cross_validated_auc(valid: DataFrame, cases: DataFrame, folds: int = 5, reg_
     return aucs
 
 
-def score(model: PipelineModel, valid: DataFrame) -> DataFrame:
-    """(msg_id, fraud_probability) for every valid row, never null."""
+def score(model: PipelineModel, valid: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+    """(msg_id, fraud_probability) for every valid row, never null; ``keep``
+    may also carry ``event_time``."""
     scored = model.transform(features(valid))
-    return scored.select(
-        "msg_id", vector_to_array(F.col("probability"))[1].alias("fraud_probability")
-    )
+    return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias("fraud_probability"))
 
 
 def evaluate(model: PipelineModel, valid: DataFrame, cases: DataFrame) -> DataFrame:
@@ -113,10 +113,11 @@ def evaluate(model: PipelineModel, valid: DataFrame, cases: DataFrame) -> DataFr
     return valid.sparkSession.createDataFrame(metrics, "metric string, value double")
 
 
-def score_drift(scores: DataFrame, valid: DataFrame, accuracy: int = 10000) -> DataFrame:
+def score_drift(scores: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per event day: row count and the nine deciles of the fraud
-    probability, from a bounded-memory quantile sketch per day."""
-    rows = scores.join(valid.select("msg_id", "event_time"), "msg_id").where(F.col("event_time").isNotNull())
+    probability (``scores`` carries event_time), from a bounded-memory
+    quantile sketch per day."""
+    rows = scores.where(F.col("event_time").isNotNull())
     quantiles = [round(0.1 * k, 1) for k in range(1, 10)]
     return rows.groupBy(F.to_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n"),

@@ -325,8 +325,8 @@ def model_score_drift(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerwatch.operators import model
 
     valid = valid_rows(spark, folder)
-    scores = model.score(model.train(valid, case_rows(spark, folder)), valid)
-    return model.score_drift(scores, valid)
+    fitted = model.train(valid, case_rows(spark, folder))
+    return model.score_drift(model.score(fitted, valid, keep=("msg_id", "event_time")))
 
 
 def fraud_model_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,9 +45,8 @@ def test_score_drift_deciles_within_bounds(spark):
     rnd = random.Random(2)
     rows = [(i, rnd.random(), dt.datetime(2026, 3, 1 + i % 3, 12)) for i in range(3000)]
     rows.append((9999, 0.5, None))
-    valid = spark.createDataFrame([(i, t) for i, _, t in rows], "msg_id long, event_time timestamp")
-    scores = spark.createDataFrame([(i, p) for i, p, _ in rows], "msg_id long, fraud_probability double")
-    got = {r.day: r for r in model.score_drift(scores, valid).collect()}
+    scores = spark.createDataFrame(rows, "msg_id long, fraud_probability double, event_time timestamp")
+    got = {r.day: r for r in model.score_drift(scores).collect()}
     assert len(got) == 3
     for day, r in got.items():
         values = sorted(p for i, p, t in rows if t is not None and t.date() == day)
