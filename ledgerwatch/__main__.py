@@ -1,7 +1,7 @@
 """Run one ledgerwatch job and write its result.
 
-    spark-submit --py-files ledgerwatch.zip -m ledgerwatch   # or: python -m ledgerwatch
-        JOB FOLDER [--output PATH] [--format parquet] [--show N]
+    python -m ledgerwatch JOB FOLDER [--output PATH] [--format parquet] [--show N]
+    spark-submit --py-files ledgerwatch.zip ledgerwatch/__main__.py JOB FOLDER ...
 
 JOB is any job of ``ledgerwatch.plans`` (batch, streams or lake), FOLDER the
 folder holding the tables. With ``--output`` the result is written there
