@@ -14,7 +14,7 @@ null nor empty ids form a hot join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.codec import normalized_id, normalized_outcome
@@ -123,6 +123,36 @@ def account_case_exposure(scored: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
+def merchant_risk_ranking(scored: DataFrame, cases: DataFrame) -> DataFrame:
+    """Merchants ranked by the share of confirmed fraud among their resolved
+    investigated rows (latest case confirmed_fraud or legitimate), highest
+    first, then more confirmed rows, then merchant text. Merchants without
+    resolved rows are not ranked."""
+    rows = _with_match_id(scored.select("merchant", "transaction_id"))
+    covered = rows.join(latest_cases(cases).select("match_id", "outcome"), "match_id")
+    confirmed = F.col("outcome") == "confirmed_fraud"
+    per_merchant = (
+        covered.groupBy("merchant")
+        .agg(
+            F.count(F.lit(1)).alias("investigated"),
+            F.count_if(confirmed).alias("confirmed"),
+            F.count_if(F.col("outcome") == "legitimate").alias("legitimate"),
+        )
+        .where(F.col("confirmed") + F.col("legitimate") > 0)
+        .withColumn("confirmed_share", F.col("confirmed") / (F.col("confirmed") + F.col("legitimate")))
+    )
+    # One row per merchant with resolved cases: a bounded set to number.
+    order = Window.orderBy(F.col("confirmed_share").desc(), F.col("confirmed").desc(), F.col("merchant").asc())
+    return per_merchant.select(
+        F.row_number().over(order).cast("int").alias("rank"),
+        "merchant",
+        "investigated",
+        "confirmed",
+        "legitimate",
+        "confirmed_share",
+    )
+
+
 def case_resolution_stats(cases: DataFrame) -> DataFrame:
     """Daily workload by opening day, with the exact median hours to close."""
     outcome = normalized_outcome(F.col("outcome"))
@@ -235,3 +265,17 @@ WHERE opened_at <= TIMESTAMPTZ '2026-03-31 00:00:00+00'
   AND (closed_at IS NULL OR closed_at > TIMESTAMPTZ '2026-03-31 00:00:00+00')
 GROUP BY 1
 """
+
+MERCHANT_RISK_RANKING_SQL = _cases_sql("""
+, per_merchant AS (
+  SELECT s.merchant, count(*) AS investigated,
+         count(*) FILTER (WHERE l.outcome = 'confirmed_fraud') AS confirmed,
+         count(*) FILTER (WHERE l.outcome = 'legitimate') AS legitimate
+  FROM scored_ids s JOIN latest l USING (match_id)
+  GROUP BY 1
+  HAVING count(*) FILTER (WHERE l.outcome IN ('confirmed_fraud', 'legitimate')) > 0
+)
+SELECT CAST(row_number() OVER (ORDER BY confirmed / (confirmed + legitimate) DESC, confirmed DESC, merchant) AS INTEGER) AS rank,
+       merchant, investigated, confirmed, legitimate, confirmed / (confirmed + legitimate) AS confirmed_share
+FROM per_merchant
+""")

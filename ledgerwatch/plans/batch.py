@@ -282,6 +282,10 @@ def compliance_case_queue(spark: SparkSession, folder: str) -> DataFrame:
     return cs.compliance_case_queue(scored_rows(spark, folder), case_rows(spark, folder))
 
 
+def merchant_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return cs.merchant_risk_ranking(scored_rows(spark, folder), case_rows(spark, folder))
+
+
 def case_resolution_stats(spark: SparkSession, folder: str) -> DataFrame:
     return cs.case_resolution_stats(case_rows(spark, folder))
 

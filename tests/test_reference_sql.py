@@ -61,6 +61,7 @@ REFERENCE = {
     "unknown_payload_keys": text.UNKNOWN_PAYLOAD_KEYS_SQL,
     "case_backlog_by_age": cases.CASE_BACKLOG_SQL,
     "account_spend_anomaly": reports.ACCOUNT_SPEND_ANOMALY_SQL,
+    "merchant_risk_ranking": cases.MERCHANT_RISK_RANKING_SQL,
 }
 
 # Jobs that stream or write: checked on one folder, through their plans.
