@@ -298,9 +298,6 @@ def account_case_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return cs.account_case_exposure(scored_rows(spark, folder), case_rows(spark, folder))
 
 
-def scored_with_event_date(spark: SparkSession, folder: str) -> DataFrame:
-    return scored_rows(spark, folder).select(*SCORED_COLUMNS, F.to_date("event_time").alias("event_date"))
-
 
 # Learned fraud probability -------------------------------------------------
 
