@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerwatch.functions.rules import HIGH_VALUE, STANDARD, RuleSet
 from ledgerwatch.operators import archive as arc
