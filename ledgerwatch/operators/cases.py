@@ -50,6 +50,23 @@ def labels(cases: DataFrame) -> DataFrame:
     )
 
 
+def _spread_key(rows: DataFrame) -> DataFrame:
+    """Join key that keeps rows without a usable id spread out: they take
+    their own msg_id with ``_real`` false, which no case can match, instead
+    of all sharing a null key in one partition."""
+    match_id = normalized_id(F.col("transaction_id"))
+    return rows.withColumns(
+        {
+            "_key": F.coalesce(match_id, F.col("msg_id").cast("string")),
+            "_real": match_id.isNotNull(),
+        }
+    )
+
+
+def _case_keys(case_rows: DataFrame) -> DataFrame:
+    return case_rows.withColumnRenamed("match_id", "_key").withColumn("_real", F.lit(True))
+
+
 def _with_match_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("match_id", normalized_id(F.col("transaction_id"))).where(
         F.col("match_id").isNotNull()
@@ -58,14 +75,12 @@ def _with_match_id(rows: DataFrame) -> DataFrame:
 
 def compliance_case_queue(scored: DataFrame, cases: DataFrame) -> DataFrame:
     """Flagged rows that no case (open or closed) covers yet."""
-    flagged = scored.where(F.col("is_fraud")).withColumn(
-        "match_id", normalized_id(F.col("transaction_id"))
+    flagged = _spread_key(scored.where(F.col("is_fraud")))
+    covered = _case_keys(
+        cases.select(normalized_id(F.col("transaction_id")).alias("match_id")).where(F.col("match_id").isNotNull())
     )
-    covered = cases.select(normalized_id(F.col("transaction_id")).alias("match_id")).where(
-        F.col("match_id").isNotNull()
-    )
-    # Null match ids (empty after trimming) never match, so they stay queued.
-    queued = flagged.join(covered, "match_id", "left_anti")
+    # Rows without a usable id never match, so they stay queued.
+    queued = flagged.join(covered, ["_key", "_real"], "left_anti")
     return queued.select("msg_id", "transaction_id", "account_id", "amount", "event_time", "risk_score")
 
 
@@ -153,6 +168,37 @@ def merchant_risk_ranking(scored: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
+def channel_risk_by_hour(scored: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per channel text and UTC hour of day (rows with an event time): rows,
+    flagged rows and their share, and among rows whose latest case is
+    resolved, the confirmed-fraud count and share (null when none)."""
+    rows = _spread_key(
+        scored.where(F.col("event_time").isNotNull()).select(
+            "msg_id", "transaction_id", "channel", F.hour("event_time").alias("hour_of_day"), "is_fraud"
+        )
+    )
+    outcomes = _case_keys(latest_cases(cases).select("match_id", "outcome"))
+    with_outcome = rows.join(outcomes, ["_key", "_real"], "left")
+    confirmed = F.col("outcome") == "confirmed_fraud"
+    resolved = F.col("outcome").isin("confirmed_fraud", "legitimate")
+    return (
+        with_outcome.groupBy("channel", "hour_of_day")
+        .agg(
+            F.count(F.lit(1)).alias("txn_count"),
+            F.count_if("is_fraud").alias("fraud_alerts"),
+            F.count_if(resolved).alias("resolved"),
+            F.count_if(confirmed).alias("confirmed"),
+        )
+        .withColumns(
+            {
+                "fraud_rate": F.col("fraud_alerts") / F.col("txn_count"),
+                "confirmed_share": F.when(F.col("resolved") > 0, F.col("confirmed") / F.col("resolved")),
+            }
+        )
+        .select("channel", "hour_of_day", "txn_count", "fraud_alerts", "fraud_rate", "resolved", "confirmed", "confirmed_share")
+    )
+
+
 def case_resolution_stats(cases: DataFrame) -> DataFrame:
     """Daily workload by opening day, with the exact median hours to close."""
     outcome = normalized_outcome(F.col("outcome"))
@@ -279,3 +325,17 @@ SELECT CAST(row_number() OVER (ORDER BY confirmed / (confirmed + legitimate) DES
        merchant, investigated, confirmed, legitimate, confirmed / (confirmed + legitimate) AS confirmed_share
 FROM per_merchant
 """)
+
+CHANNEL_RISK_BY_HOUR_SQL = _cases_sql("""
+SELECT s.channel, CAST(hour(s.event_time) AS INTEGER) AS hour_of_day, count(*) AS txn_count,
+       count(*) FILTER (WHERE s.is_fraud) AS fraud_alerts,
+       count(*) FILTER (WHERE s.is_fraud) / count(*) AS fraud_rate,
+       count(*) FILTER (WHERE l.outcome IN ('confirmed_fraud', 'legitimate')) AS resolved,
+       count(*) FILTER (WHERE l.outcome = 'confirmed_fraud') AS confirmed,
+       CASE WHEN count(*) FILTER (WHERE l.outcome IN ('confirmed_fraud', 'legitimate')) > 0
+            THEN count(*) FILTER (WHERE l.outcome = 'confirmed_fraud')
+                 / count(*) FILTER (WHERE l.outcome IN ('confirmed_fraud', 'legitimate')) END AS confirmed_share
+FROM scored_ids s LEFT JOIN latest l ON s.match_id = l.match_id
+WHERE s.event_time IS NOT NULL
+GROUP BY 1, 2
+""")

@@ -285,6 +285,10 @@ def merchant_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return cs.merchant_risk_ranking(scored_rows(spark, folder), case_rows(spark, folder))
 
 
+def channel_risk_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return cs.channel_risk_by_hour(scored_rows(spark, folder), case_rows(spark, folder))
+
+
 def case_resolution_stats(spark: SparkSession, folder: str) -> DataFrame:
     return cs.case_resolution_stats(case_rows(spark, folder))
 

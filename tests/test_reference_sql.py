@@ -62,6 +62,7 @@ REFERENCE = {
     "case_backlog_by_age": cases.CASE_BACKLOG_SQL,
     "account_spend_anomaly": reports.ACCOUNT_SPEND_ANOMALY_SQL,
     "merchant_risk_ranking": cases.MERCHANT_RISK_RANKING_SQL,
+    "channel_risk_by_hour": cases.CHANNEL_RISK_BY_HOUR_SQL,
 }
 
 # Jobs that stream or write: checked on one folder, through their plans.
