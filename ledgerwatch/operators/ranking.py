@@ -59,11 +59,12 @@ def exact_median_by(df: DataFrame, key: str, value: str, out: str = "median") ->
     ranked = global_rank(rows, [F.col(key).asc_nulls_first(), F.col(value).asc()], "_r")
     bounds = ranked.groupBy(key).agg(F.min("_r").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     mids = bounds.select(
-        key,
+        F.col(key).alias("_key"),
         (F.col("_first") + F.floor((F.col("_cnt") - 1) / 2)).cast("long").alias("_lo"),
         (F.col("_first") + F.floor(F.col("_cnt") / 2)).cast("long").alias("_hi"),
     )
-    picked = ranked.join(mids, key, "left").where(
+    # Null-safe, so a null key is a group of its own. One row per group.
+    picked = ranked.join(mids, ranked[key].eqNullSafe(mids["_key"])).where(
         (F.col("_r") == F.col("_lo")) | (F.col("_r") == F.col("_hi"))
     )
     return picked.groupBy(key).agg(F.avg(value).alias(out))

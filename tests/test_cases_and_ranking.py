@@ -29,10 +29,10 @@ def test_global_rank_matches_sorted_order(spark):
 def test_exact_median_by_group(spark):
     rnd = random.Random(3)
     rows = [("hot", rnd.random()) for _ in range(301)] + [("even", float(x)) for x in (4, 1, 3, 2)] + [("one", 9.0)]
-    rows += [("skip", None)]
+    rows += [("skip", None), (None, 5.0), (None, 7.0)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(4)
     got = {r.k: r.median for r in exact_median_by(df, "k", "v").collect()}
-    assert got["even"] == 2.5 and got["one"] == 9.0
+    assert got["even"] == 2.5 and got["one"] == 9.0 and got[None] == 6.0
     assert got["hot"] == pytest.approx(statistics.median(v for k, v in rows if k == "hot"))
     assert "skip" not in got
 
