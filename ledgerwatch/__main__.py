@@ -21,14 +21,15 @@ from ledgerwatch.plans import batch, lake, streams
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Public plan functions whose first two parameters are (spark, folder)."""
+    """Public plan functions of (spark, folder, ...) that return a DataFrame."""
     found = {}
     for module in (batch, streams, lake):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"]:
+            signature = inspect.signature(fn)
+            returns_frame = signature.return_annotation in ("DataFrame", DataFrame)
+            if list(signature.parameters)[:2] == ["spark", "folder"] and returns_frame:
                 found[name] = fn
     return found
 
