@@ -124,6 +124,26 @@ def rule_backtest(valid: DataFrame, cases: DataFrame, rule_sets=(STANDARD, HIGH_
     )
 
 
+def alert_precision_by_day(scored: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per event day (rows with an event time and a label, as in the rule
+    backtest): the standard flag's confusion counts, precision and recall."""
+    rows = _with_match_id(scored.where(F.col("event_time").isNotNull()).select("transaction_id", "event_time", "is_fraud"))
+    labeled = rows.join(labels(cases), "match_id")
+    flag, pos = F.col("is_fraud"), F.col("label") == 1
+    counts = labeled.groupBy(F.to_date("event_time").alias("day")).agg(
+        F.count_if(flag & pos).alias("tp"),
+        F.count_if(flag & ~pos).alias("fp"),
+        F.count_if(~flag & pos).alias("fn"),
+        F.count_if(~flag & ~pos).alias("tn"),
+    )
+    return counts.withColumns(
+        {
+            "precision": F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp"))),
+            "recall": F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn"))),
+        }
+    )
+
+
 def account_case_exposure(scored: DataFrame, cases: DataFrame) -> DataFrame:
     """Per account: rows covered by a case, confirmed as fraud, still open,
     and the confirmed amount."""
@@ -339,3 +359,19 @@ FROM scored_ids s LEFT JOIN latest l ON s.match_id = l.match_id
 WHERE s.event_time IS NOT NULL
 GROUP BY 1, 2
 """)
+
+ALERT_PRECISION_BY_DAY_SQL = _cases_sql("""
+, labeled AS (
+  SELECT CAST(s.event_time AS DATE) AS day, s.is_fraud AS flag, l.outcome = 'confirmed_fraud' AS positive
+  FROM scored_ids s JOIN latest l USING (match_id)
+  WHERE s.event_time IS NOT NULL AND l.outcome IN ('confirmed_fraud', 'legitimate')
+), counts AS (
+  SELECT day, count(*) FILTER (WHERE flag AND positive) AS tp, count(*) FILTER (WHERE flag AND NOT positive) AS fp,
+         count(*) FILTER (WHERE NOT flag AND positive) AS fn, count(*) FILTER (WHERE NOT flag AND NOT positive) AS tn
+  FROM labeled GROUP BY 1
+)
+SELECT day, tp, fp, fn, tn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+FROM counts
+""")

@@ -297,6 +297,10 @@ def rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return cs.rule_backtest(valid_rows(spark, folder), case_rows(spark, folder))
 
 
+def alert_precision_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return cs.alert_precision_by_day(scored_rows(spark, folder), case_rows(spark, folder))
+
+
 def account_case_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return cs.account_case_exposure(scored_rows(spark, folder), case_rows(spark, folder))
 

@@ -63,6 +63,7 @@ REFERENCE = {
     "account_spend_anomaly": reports.ACCOUNT_SPEND_ANOMALY_SQL,
     "merchant_risk_ranking": cases.MERCHANT_RISK_RANKING_SQL,
     "channel_risk_by_hour": cases.CHANNEL_RISK_BY_HOUR_SQL,
+    "alert_precision_by_day": cases.ALERT_PRECISION_BY_DAY_SQL,
 }
 
 # Jobs that stream or write: checked on one folder, through their plans.
