@@ -24,7 +24,7 @@ def visible_lines(html: Column) -> Column:
     for entity, character in _ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(character))
     lines = F.split(F.regexp_replace(text, r"[ \t\r\f\x0B]+", " "), r" ?\n ?")
-    return F.filter(F.transform(lines, F.trim), lambda line: line != "")
+    return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
 
 
 def drop_boilerplate(

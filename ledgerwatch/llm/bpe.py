@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import base64
 import math
+import re
+import struct
 from array import array
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .frames import whole_text
+from .hashing import row_slices
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 200_000
+CACHED_WORDS = 400_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -61,12 +63,29 @@ class BytePairEncoder:
                 self.reached[token] = rank
                 if len(parts) == 2:
                     self.halves[rank] = (ranks[parts[0]], ranks[parts[1]])
-        lengths = defaultdict(set)
-        for token in self.reached:
-            lengths[token[-2:]].add(len(token))
-        self.lengths = {end: tuple(sorted(found | {1}, reverse=True)) for end, found in lengths.items()}
-        self.fits: dict[tuple[int, int], bool] = {}
         self.longest = max(map(len, self.reached))
+        #: Beginnings of tokens by number; a state is the longest of them that ends at some byte.
+        self.states = {b"": 0}
+        for token in sorted(self.reached):
+            for n in range(1, len(token) + 1):
+                self.states.setdefault(token[:n], len(self.states))
+        self.state_bytes = list(self.states)
+        self.moves: dict[int, int] = {}
+        #: The longest token that ends each state, and the next shorter one that ends each token.
+        self.at_state = [self._longest_end(x) for x in self.state_bytes]
+        self.shorter = {rank: self._longest_end(token[1:]) for token, rank in self.reached.items()}
+        self.size = {rank: len(token) for token, rank in self.reached.items()}
+        self.fits: dict[int, bool] = {}
+
+    def _longest_end(self, data: bytes) -> int:
+        return next((self.reached[data[i:]] for i in range(len(data)) if data[i:] in self.reached), -1)
+
+    def _move(self, state: int, byte: int) -> int:
+        data = self.state_bytes[state] + bytes([byte])
+        while data not in self.states:
+            data = data[1:]
+        self.moves[state << 8 | byte] = found = self.states[data]
+        return found
 
     def _edge(self, token: int, side: int) -> list[tuple[bytes, float]]:
         """The parts at one end of a token, from one byte to the whole, each with the rank at which it is merged."""
@@ -78,12 +97,11 @@ class BytePairEncoder:
             until, token = token, self.halves[token][side]
 
     def may_follow(self, first: int, second: int) -> bool:
-        key = (first, second)
-        if key not in self.fits:
-            if len(self.fits) > 1_000_000:
-                self.fits.clear()
-            self.fits[key] = self._may_follow(first, second)
-        return self.fits[key]
+        """True if the encoding of both tokens' bytes is these two tokens."""
+        if len(self.fits) > 2_000_000:
+            self.fits.clear()
+        self.fits[first << 32 | second] = found = self._may_follow(first, second)
+        return found
 
     def _may_follow(self, first: int, second: int) -> bool:
         left, right, i, j = self._edge(first, 1), self._edge(second, 0), 0, 0
@@ -100,14 +118,26 @@ class BytePairEncoder:
             else:
                 j += 1
 
-    def last_token(self, data: bytes, end: int, last: list[int]) -> int:
-        """The last token of the encoding of ``data[:end]``, given those of all shorter prefixes."""
-        for n in self.lengths.get(data[max(0, end - 2) : end], (1,)):
-            if n <= end:
-                token = self.reached.get(data[end - n : end])
-                if token is not None and (n == end or self.may_follow(last[end - n], token)):
-                    return token
-        raise ValueError(f"no token for byte {data[end - 1]}")
+    def extend(self, data: bytes, last: list[int], states: list[int]) -> None:
+        """Add the last token and the state of every longer prefix of ``data``."""
+        moves, fits, size, shorter, at_state, state = self.moves, self.fits, self.size, self.shorter, self.at_state, states[-1]
+        end = len(last) - 1
+        for byte in data[end:]:
+            end += 1
+            state = moves.get(state << 8 | byte) or self._move(state, byte)
+            token = at_state[state]
+            while token >= 0:
+                before = last[end - size[token]]
+                if before < 0:
+                    break
+                fit = fits.get(before << 32 | token)
+                if fit or (fit is None and self.may_follow(before, token)):
+                    break
+                token = shorter[token]
+            if token < 0:
+                raise ValueError(f"no token for byte {byte}")
+            last.append(token)
+            states.append(state)
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
@@ -123,14 +153,24 @@ class PrefixEncoding:
     """The encoding of a changing piece of bytes."""
 
     def __init__(self, encoder: BytePairEncoder, data: bytes = b"") -> None:
-        self.encoder, self.data, self.last = encoder, b"", [-1]
+        self.encoder, self.data, self.last, self.states = encoder, b"", [-1], [0]
         self.append(data)
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; earlier entries stay as they are."""
         self.data += more
-        for end in range(len(self.last), len(self.data) + 1):
-            self.last.append(self.encoder.last_token(self.data, end, self.last))
+        self.encoder.extend(self.data, self.last, self.states)
+
+    def become(self, data: bytes) -> None:
+        """Turn into the encoding of other bytes, keeping the entries of the prefix that they share."""
+        shared = 0
+        for a, b in zip(self.data, data):
+            if a != b:
+                break
+            shared += 1
+        del self.last[shared + 1 :], self.states[shared + 1 :]
+        self.data = data
+        self.encoder.extend(data, self.last, self.states)
 
     def replace(self, start: int, stop: int, new: bytes) -> int:
         """Put ``new`` in place of ``data[start:stop]``; returns how many entries were worked out anew.
@@ -138,17 +178,19 @@ class PrefixEncoding:
         Once as many entries in a row as the longest token has bytes are what
         they were before, all later ones are too.
         """
-        old, rest = self.last, self.data[stop:]
-        self.data, self.last = self.data[:start] + new + rest, old[: start + 1]
-        same, moved = 0, start + len(new) - stop
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self.encoder.last_token(self.data, end, self.last))
-            unchanged = end - moved > stop and old[end - moved] == self.last[end]
-            same = same + 1 if unchanged else 0
-            if same >= self.encoder.longest:
-                self.last.extend(old[end - moved + 1 :])
-                return end - start
-        return len(self.data) - start
+        last, states, moved, step = self.last, self.states, start + len(new) - stop, self.encoder.longest
+        self.data = self.data[:start] + new + self.data[stop:]
+        self.last, self.states = last[: start + 1], states[: start + 1]
+        self.encoder.extend(self.data[: start + len(new)], self.last, self.states)
+        end = start + len(new)
+        while end < len(self.data):
+            before, end = end, min(end + step, len(self.data))
+            self.encoder.extend(self.data[:end], self.last, self.states)
+            if end - before == step and self.last[before + 1 :] == last[before - moved + 1 : end - moved + 1]:
+                self.last.extend(last[end - moved + 1 :])
+                self.states.extend(states[end - moved + 1 :])
+                break
+        return end - start
 
     def ids(self) -> list[int]:
         found, end = [], len(self.data)
@@ -158,24 +200,53 @@ class PrefixEncoding:
         return found[::-1]
 
 
-class _PieceIds(dict):
-    """Ids of pieces as bytes, worked out when first asked for; emptied when full."""
+class TextEncoder:
+    """Encodes texts by way of their words, whose ids it remembers until there are too many.
 
-    def __init__(self, encoder: BytePairEncoder) -> None:
-        self.encoder = encoder
+    No piece reaches from a word over the space after it. Unless a space follows
+    other white space, words can be encoded one by one; the keys are words, each
+    with a space before it.
+    """
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        found = pack(self.encoder.encode(piece.encode()))
-        if len(piece) < 100:
-            self[piece] = found
-        return found
+    _LOOSE = re.compile(r"\s ")
+
+    def __init__(self, encoder: BytePairEncoder, pattern: str) -> None:
+        self.encoder, self.pieces = encoder, regex.compile(pattern).findall
+        self.by_words = pattern == SPLIT_PATTERN
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words in the order of their pieces, so that each starts from the one before it."""
+        split = [(w, [p.encode() for p in self.pieces(w)]) for w in words]
+        ranks, running = self.encoder.ranks, PrefixEncoding(self.encoder)
+        found = {}
+        for piece in sorted({p for _, pieces in split for p in pieces}):
+            if piece in ranks:
+                found[piece] = pack([ranks[piece]])
+            else:
+                running.become(piece)
+                found[piece] = pack(running.ids())
+        for word, pieces in split:
+            self.known[word] = b"".join([found[p] for p in pieces])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
+        if len(self.known) >= CACHED_WORDS:
+            self.known = {}
+        parts = []
+        for text in texts:
+            if not self.by_words or self._LOOSE.search(text):
+                parts.append(self.pieces(text))
+            else:
+                first, *words = text.split(" ")
+                parts.append([first, *[" " + w for w in words]])
+        self._learn(list(set().union(*parts).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
 def pack(ids: list[int]) -> bytes:
     """Ids as unsigned 32-bit integers, the lowest byte first."""
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def unpack(data: bytes) -> array:
@@ -186,10 +257,14 @@ def unpack(data: bytes) -> array:
 
 
 @lru_cache(2)
-def _encoder(file_name: str) -> tuple[BytePairEncoder, _PieceIds]:
+def _encoder(file_name: str) -> BytePairEncoder:
     with open(SparkFiles.get(file_name), "rb") as file:
-        encoder = BytePairEncoder(read_ranks(file.read()))
-    return encoder, _PieceIds(encoder)
+        return BytePairEncoder(read_ranks(file.read()))
+
+
+@lru_cache(2)
+def _text_encoder(file_name: str, pattern: str) -> TextEncoder:
+    return TextEncoder(_encoder(file_name), pattern)
 
 
 def _share(docs: DataFrame, ranks_path: str) -> str:
@@ -207,10 +282,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", te
     name, id_type = _share(docs, ranks_path), docs.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, known = _encoder(name)
-        pieces = regex.compile(pattern).findall
+        encoder = _text_encoder(name, pattern)
         for batch in batches:
-            found = [b"".join(map(known.__getitem__, pieces(t.as_py()))) for t in batch["text"]]
+            found = []
+            for start, stop in row_slices(batch["text"]):
+                found += encoder.encode(batch["text"].slice(start, stop - start).to_pylist())
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(found, pa.binary())], ["doc", "ids"])
 
     rows = docs.select(F.col(id_column).alias("doc"), whole_text(text_column).alias("text"))
@@ -222,7 +298,7 @@ def decode_texts(encoded: DataFrame, ranks_path: str, id_column: str = "doc_id")
     name, id_type = _share(encoded, ranks_path), encoded.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = _encoder(name)
+        encoder = _encoder(name)
         for batch in batches:
             texts = pa.array([encoder.decode(unpack(x.as_py())) for x in batch["ids"]], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc"], batch["ids"], texts], ["doc", "ids", "decoded"])

@@ -58,7 +58,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     response = F.struct("captured_at", "record_id", "headers")
     timed = rows.where(known)
 
-    within = Window.partitionBy("canonical_url", "hour").orderBy(F.col("captured_at").cast("double")).rangeBetween(Window.unboundedPreceding, -0.0000005)
+    within = Window.partitionBy("canonical_url", "hour").orderBy(F.unix_micros("captured_at")).rangeBetween(Window.unboundedPreceding, -1)
     latest = F.max_by(F.when(F.col("full"), response), F.when(F.col("full"), F.struct("captured_at", "record_id"))).over(within)
     same_hour = timed.withColumn("found", latest).where("not full")
 

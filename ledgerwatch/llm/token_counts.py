@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .frames import whole_text
+from .hashing import row_slices
 
 #: Rows that the frequent words are taken from. They only save work: counts are exact without them.
 SAMPLE_ROWS = 5_000
@@ -50,22 +51,25 @@ def words_of(text: str) -> list[str]:
     return [x[1:] for x in _SPACED.findall(" " + text)]
 
 
-class WordLengths(dict):
-    """Number of tokens of each word: frequent ones from the start, others once met; forgotten when full."""
+class WordLengths:
+    """Number of tokens of each word: frequent ones from the start, others once met; forgotten when there are too many."""
 
     def __init__(self, model: sentencepiece.SentencePieceProcessor, frequent: dict[str, int]) -> None:
-        super().__init__(frequent)
-        self.model, self.frequent = model, frequent
+        self.model, self.frequent, self.known = model, frequent, dict(frequent)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= len(self.frequent) + CACHED_WORDS:
-            self.clear()
-            self.update(self.frequent)
-        # an empty word is the one space at the end of a text
-        found = len(self.model.encode(word)) if word else 1
-        if len(word) < 100:
-            self[word] = found
-        return found
+    def count(self, texts: list[str]) -> list[int]:
+        """Number of tokens of each text."""
+        words = [words_of(t) for t in texts]
+        if len(self.known) >= len(self.frequent) + CACHED_WORDS:
+            self.known = dict(self.frequent)
+        missing = list(set().union(*words).difference(self.known))
+        self.known.update(zip(missing, word_lengths(self.model, missing)))
+        return [sum(map(self.known.__getitem__, w)) for w in words]
+
+
+def word_lengths(model: sentencepiece.SentencePieceProcessor, words: list[str]) -> list[int]:
+    """Tokens of each word; an empty one is the single space at the end of a text."""
+    return [max(1, len(ids)) for ids in model.encode(words, num_threads=1)]
 
 
 def count_tokens(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -80,7 +84,7 @@ def count_tokens(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
     name, id_type = model_path.rstrip("/").rpartition("/")[2], docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("doc"), whole_text(text_column).alias("text"))
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = Counter(w for t in batch["text"] for w in words_of(t.as_py()))
             found = [(w, n) for w, n in found.items() if n > 1 and len(w) < 100]
@@ -89,18 +93,21 @@ def count_tokens(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
     share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
     sample = rows.where(F.pmod(F.xxhash64("doc", F.octet_length("text")), F.lit(1_000_000)) < share * 1_000_000)
     seen = Counter()
-    for word, n in sample.mapInArrow(words, "word string, n bigint").toLocalIterator():
+    for word, n in sample.mapInArrow(frequent_words, "word string, n bigint").toLocalIterator():
         seen[word] += n
     model = _model(name)
     separable = by_words(model)
-    frequent = context.broadcast({w: len(model.encode(w)) if w else 1 for w, _ in seen.most_common(FREQUENT_WORDS)} if separable else {})
+    words = [w for w, _ in seen.most_common(FREQUENT_WORDS)] if separable else []
+    frequent = context.broadcast(dict(zip(words, word_lengths(model, words))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(name)
         lengths = WordLengths(model, frequent.value)
         for batch in batches:
-            texts = [t.as_py() for t in batch["text"]]
-            found = [sum(map(lengths.__getitem__, words_of(t))) if separable else len(model.encode(t)) for t in texts]
+            found = []
+            for start, stop in row_slices(batch["text"]):
+                texts = batch["text"].slice(start, stop - start).to_pylist()
+                found += lengths.count(texts) if separable else [len(ids) for ids in model.encode(texts, num_threads=1)]
             yield pa.RecordBatch.from_arrays([batch["doc"], batch["n_bytes"], pa.array(found, pa.int64())], ["doc", "n_bytes", "n_tokens"])
 
     sized = rows.select("doc", F.octet_length("text").cast("long").alias("n_bytes"), "text")
