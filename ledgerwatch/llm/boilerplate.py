@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .frames import cut_lineage
 from .urls import host_of
 
 _BLOCK = r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
@@ -40,7 +41,7 @@ def drop_boilerplate(
     read = pages.select(F.col(id_column).alias("page"), host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html"))
     read = read.select("page", "host", F.coalesce(visible_lines(F.col("html")), F.array().cast("array<string>")).alias("lines"))
     digest = F.transform("lines", lambda line: F.unhex(F.md5(line.cast("binary"))))
-    marked = read.where("host is not null").select("page", "host", F.array_distinct(digest).alias("digests")).distinct()
+    marked = cut_lineage(read.where("host is not null").select("page", "host", F.array_distinct(digest).alias("digests"))).distinct()
     totals = marked.groupBy("host").agg(F.count("*").alias("n_pages"))
     spread = marked.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest").agg(F.count("*").alias("n"))
     common = spread.where(F.col("n") >= least_pages).join(totals, "host").where(F.col("n") > ratio * F.col("n_pages")).select("host", "digest")
