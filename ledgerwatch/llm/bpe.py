@@ -145,9 +145,6 @@ class BytePairEncoder:
             return [self.ranks[piece]]
         return PrefixEncoding(self, piece).ids()
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
-
 
 class PrefixEncoding:
     """The encoding of a changing piece of bytes."""
@@ -244,6 +241,10 @@ class TextEncoder:
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
+def decode(ids, token_bytes: dict[int, bytes]) -> bytes:
+    return b"".join(map(token_bytes.__getitem__, ids))
+
+
 def pack(ids: list[int]) -> bytes:
     """Ids as unsigned 32-bit integers, the lowest byte first."""
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -256,15 +257,19 @@ def unpack(data: bytes) -> array:
     return found
 
 
-@lru_cache(2)
-def _encoder(file_name: str) -> BytePairEncoder:
+def _shared_ranks(file_name: str) -> dict[bytes, int]:
     with open(SparkFiles.get(file_name), "rb") as file:
-        return BytePairEncoder(read_ranks(file.read()))
+        return read_ranks(file.read())
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _text_encoder(file_name: str, pattern: str) -> TextEncoder:
-    return TextEncoder(_encoder(file_name), pattern)
+    return TextEncoder(BytePairEncoder(_shared_ranks(file_name)), pattern)
+
+
+@lru_cache(1)
+def _token_bytes(file_name: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in _shared_ranks(file_name).items()}
 
 
 def _share(docs: DataFrame, ranks_path: str) -> str:
@@ -298,9 +303,9 @@ def decode_texts(encoded: DataFrame, ranks_path: str, id_column: str = "doc_id")
     name, id_type = _share(encoded, ranks_path), encoded.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(name)
+        token_bytes = _token_bytes(name)
         for batch in batches:
-            texts = pa.array([encoder.decode(unpack(x.as_py())) for x in batch["ids"]], pa.binary())
+            texts = pa.array([decode(unpack(x.as_py()), token_bytes) for x in batch["ids"]], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc"], batch["ids"], texts], ["doc", "ids", "decoded"])
 
     rows = encoded.select(F.col(id_column).alias("doc"), "ids")

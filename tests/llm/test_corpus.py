@@ -114,7 +114,7 @@ def test_pieces_encode_as_plain_merging_does(encoder):
     for piece in pieces:
         want = [encoder.ranks[piece]] if piece in encoder.ranks else [encoder.ranks[p] for p in bpe.merge(piece, encoder.ranks)]
         assert encoder.encode(piece) == want
-        assert encoder.decode(want) == piece
+        assert bpe.decode(want, encoder.token_bytes) == piece
 
 
 def test_edits_give_the_encoding_of_the_new_text(encoder):
