@@ -30,7 +30,7 @@ from .hashing import row_slices
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -98,7 +98,7 @@ class BytePairEncoder:
 
     def may_follow(self, first: int, second: int) -> bool:
         """True if the encoding of both tokens' bytes is these two tokens."""
-        if len(self.fits) > 2_000_000:
+        if len(self.fits) > 400_000:
             self.fits.clear()
         self.fits[first << 32 | second] = found = self._may_follow(first, second)
         return found
@@ -289,10 +289,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _text_encoder(name, pattern)
         for batch in batches:
-            found = []
             for start, stop in row_slices(batch["text"]):
-                found += encoder.encode(batch["text"].slice(start, stop - start).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(found, pa.binary())], ["doc", "ids"])
+                part = batch.slice(start, stop - start)
+                yield pa.RecordBatch.from_arrays([part["doc"], pa.array(encoder.encode(part["text"].to_pylist()), pa.binary())], ["doc", "ids"])
 
     rows = docs.select(F.col(id_column).alias("doc"), whole_text(text_column).alias("text"))
     return rows.mapInArrow(run, f"doc {id_type}, ids binary").withColumnRenamed("doc", id_column)
@@ -305,8 +304,10 @@ def decode_texts(encoded: DataFrame, ranks_path: str, id_column: str = "doc_id")
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_bytes = _token_bytes(name)
         for batch in batches:
-            texts = pa.array([decode(unpack(x.as_py()), token_bytes) for x in batch["ids"]], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc"], batch["ids"], texts], ["doc", "ids", "decoded"])
+            for start, stop in row_slices(batch["ids"]):
+                part = batch.slice(start, stop - start)
+                texts = pa.array([decode(unpack(x.as_py()), token_bytes) for x in part["ids"]], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["doc"], part["ids"], texts], ["doc", "ids", "decoded"])
 
     rows = encoded.select(F.col(id_column).alias("doc"), "ids")
     return rows.mapInArrow(run, f"doc {id_type}, ids binary, decoded binary").withColumnRenamed("doc", id_column)
