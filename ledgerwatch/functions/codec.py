@@ -17,11 +17,11 @@ from ledgerwatch.schema import WIRE_SCHEMA
 # rejected before parsing, so the parser never fills in today's date.
 EVENT_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 # Text written by the raw zone: yyyy-MM-dd HH:mm:ss in UTC.
-ARCHIVE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ARCHIVE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -44,7 +44,7 @@ def decode_body(value: Column) -> Column:
     (permissive parsing). A quoted amount gives a null amount only.
     """
     text = body_text(value)
-    return F.when(F.is_valid_utf8(text), F.from_json(text, WIRE_SCHEMA))
+    return F.when(F.is_valid_utf8(text), F.from_json(text, WIRE_SCHEMA, {"allowSingleQuotes": "false"}))
 
 
 def event_time(text: Column) -> Column:

@@ -14,12 +14,12 @@ null nor empty ids form a hot join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.codec import normalized_id, normalized_outcome
 from ledgerwatch.functions.rules import HIGH_VALUE, STANDARD
-from ledgerwatch.operators.ranking import exact_median_by
+from ledgerwatch.operators.ranking import exact_median_by, global_rank
 
 def latest_cases(cases: DataFrame) -> DataFrame:
     """One row per matchable id: its latest case's outcome, times and id."""
@@ -176,10 +176,9 @@ def merchant_risk_ranking(scored: DataFrame, cases: DataFrame) -> DataFrame:
         .where(F.col("confirmed") + F.col("legitimate") > 0)
         .withColumn("confirmed_share", F.col("confirmed") / (F.col("confirmed") + F.col("legitimate")))
     )
-    # One row per merchant with resolved cases: a bounded set to number.
-    order = Window.orderBy(F.col("confirmed_share").desc(), F.col("confirmed").desc(), F.col("merchant").asc())
-    return per_merchant.select(
-        F.row_number().over(order).cast("int").alias("rank"),
+    order = [F.col("confirmed_share").desc(), F.col("confirmed").desc(), F.col("merchant").asc()]
+    return global_rank(per_merchant, order).select(
+        F.col("rank").cast("int").alias("rank"),
         "merchant",
         "investigated",
         "confirmed",

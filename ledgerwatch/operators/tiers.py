@@ -42,7 +42,7 @@ def score_all(valid: DataFrame, rule_sets: list[RuleSet]) -> DataFrame:
                 )
                 for rs in rule_sets
             ]
-        )
+        ).cast("array<struct<rule_set:string,risk_score:int,is_fraud:boolean>>")
     ).alias("s")
     return valid.select("msg_id", per_set).select("msg_id", "s.*")
 

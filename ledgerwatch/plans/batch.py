@@ -170,8 +170,8 @@ def account_behavior(spark: SparkSession, folder: str) -> DataFrame:
 def compliance_report(
     spark: SparkSession,
     folder: str,
-    start: dt.datetime = dt.datetime(2026, 3, 8),
-    end: dt.datetime = dt.datetime(2026, 3, 15),
+    start: dt.datetime = dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc),
+    end: dt.datetime = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc),
 ) -> DataFrame:
     return reports.compliance_report(scored_rows(spark, folder), start, end)
 

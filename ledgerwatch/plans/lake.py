@@ -99,7 +99,7 @@ def sink_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
     return sink_consistency(
         expected,
         {
-            "processed_zone": spark.read.parquet(job.zone("processed")).select("msg_id"),
+            "processed_zone": job.read_zone(spark, "processed").select("msg_id"),
             "operational": job.operational.read(spark).select("msg_id"),
             "warehouse": job.warehouse.read(spark).select("msg_id"),
         },

@@ -30,14 +30,9 @@ OPERATIONAL_COLUMNS = SCORED_COLUMNS
 WAREHOUSE_TABLE_COLUMNS = ("msg_id", *WAREHOUSE_COLUMNS)
 
 
-def landed_source(spark: SparkSession, folder: str) -> TopicSource:
-    """The landed topic, spread over every core of the session."""
-    return landed_topic(folder, min_partitions=spark.sparkContext.defaultParallelism)
-
-
 def _setup(spark: SparkSession, folder: str, name: str) -> tuple[TopicSource, str]:
     use_utc(spark)
-    return landed_source(spark, folder), work_dir(spark, name)
+    return landed_topic(folder), work_dir(spark, name)
 
 
 def _job(source: TopicSource, root: str, **kwargs) -> TransactionStreamJob:
@@ -62,7 +57,7 @@ def _zone(spark: SparkSession, folder: str, zone: str, columns) -> DataFrame:
     source, root = _setup(spark, folder, f"{zone}_zone_stream")
     job = _job(source, root)
     job.run(spark, outputs=(zone,))
-    return spark.read.parquet(job.zone(zone)).select(*columns)
+    return job.read_zone(spark, zone).select(*columns)
 
 
 def raw_zone_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +84,7 @@ def transaction_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job; returns the processed zone (side outputs are in the
     job's lake and endpoints)."""
     job = run_full_job(spark, folder)
-    return spark.read.parquet(job.zone("processed")).select(*PROCESSED_ZONE_COLUMNS)
+    return job.read_zone(spark, "processed").select(*PROCESSED_ZONE_COLUMNS)
 
 
 def _fanout_only(spark: SparkSession, folder: str, name: str, operational: bool, warehouse: bool) -> TransactionStreamJob:

@@ -71,7 +71,7 @@ class PublishedTable:
         version = old_version + 1
         tag = f"{version}-{uuid.uuid4().hex[:8]}"
         base = f"{self.root}/data/version={tag}"
-        rows.repartition(DATE_COL).write.mode("errorifexists").partitionBy(DATE_COL).parquet(base)
+        rows.hint("rebalance", DATE_COL).write.mode("errorifexists").partitionBy(DATE_COL).parquet(base)
         written = (
             spark.read.parquet(base).select(DATE_COL).distinct().collect()
             if _has_files(spark, base)

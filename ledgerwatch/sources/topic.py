@@ -51,9 +51,9 @@ class TopicSource:
     file format (``parquet`` by default) reads landed records from ``path``;
     ``max_per_trigger`` then maps to ``maxFilesPerTrigger``.
 
-    ``min_partitions`` spreads each micro-batch over at least that many
-    tasks: Kafka splits large offset ranges itself (``minPartitions``, no
-    shuffle); a file source that arrives in fewer splits is round-robined.
+    ``min_partitions`` makes a Kafka source split large offset ranges into at
+    least that many tasks. File sources are split by size; bodies are never
+    shuffled before they are decoded.
     """
 
     format: str = "parquet"
@@ -89,10 +89,7 @@ class TopicSource:
         reader = spark.readStream.format(self.format).schema(TOPIC_RECORD_SCHEMA)
         if self.max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_per_trigger))
-        records = reader.options(**self.options).load(self.path)
-        if self.min_partitions:
-            records = records.repartition(self.min_partitions)
-        return records
+        return reader.options(**self.options).load(self.path)
 
     def read_batch(self, spark: SparkSession) -> DataFrame:
         if self.format == "kafka":

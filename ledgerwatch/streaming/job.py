@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerwatch.functions.rules import STANDARD, RuleSet
 from ledgerwatch.operators import transactions as tx
 from ledgerwatch.schema import SCORED_COLUMNS, TRANSACTION_COLUMNS
+from ledgerwatch.session import use_utc
 from ledgerwatch.sinks.endpoint import Endpoint
 from ledgerwatch.sinks.exactly_once import BatchKeyedAppend, stream_identity
 from ledgerwatch.sources.topic import TopicSource
@@ -96,7 +97,14 @@ class TransactionStreamJob:
     def checkpoint(self, name: str) -> str:
         return f"{self.checkpoint_root.rstrip('/')}/{name}"
 
+    def read_zone(self, spark: SparkSession, name: str) -> DataFrame:
+        """What a zone holds; no rows, rather than an error, where nothing has reached it."""
+        records = self.source.read_stream(spark)
+        rows = {"raw": raw_rows, "invalid": invalid_rows}.get(name, lambda r: processed_rows(r, self.rules))(records)
+        return spark.read.schema(rows.schema).parquet(self.zone(name))
+
     def start(self, spark: SparkSession, outputs=("raw", "invalid", "processed", "fanout")) -> dict[str, StreamingQuery]:
+        use_utc(spark)
         queries: dict[str, StreamingQuery] = {}
         if "raw" in outputs:
             queries["raw"] = zone_query(
@@ -148,16 +156,15 @@ class TransactionStreamJob:
         return queries
 
 
-def await_all(queries) -> None:
+def await_all(queries, seconds: float = 0.5) -> None:
+    """Wait until every query has ended; when one fails, stop the others and raise its error."""
     queries = list(queries)
-    error = None
-    for q in queries:
-        try:
-            q.awaitTermination()
-        except Exception as err:
-            error = error or err
-            for other in queries:
-                if other.isActive:
-                    other.stop()
-    if error is not None:
-        raise error
+    running = list(queries)
+    try:
+        while running:
+            running = [q for q in running if not q.awaitTermination(seconds)]
+    except Exception:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        raise
