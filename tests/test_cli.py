@@ -7,7 +7,7 @@ from ledgerwatch.sinks.endpoint import Endpoint
 def test_jobs_cover_batch_stream_and_lake_plans():
     names = set(jobs())
     assert {"fraud_trends", "transaction_stream_job", "raw_zone_compaction"} <= names
-    assert "landed_source" not in names and "run_full_job" not in names
+    assert "run_full_job" not in names
 
 
 def test_main_writes_the_result(spark, data_dir, scratch):

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwatch.sources.topic import landed_topic
 from ledgerwatch.plans import batch, lake, streams
 from ledgerwatch.schema import ARCHIVE_SCHEMA
 
@@ -109,7 +110,7 @@ def test_daily_refresh_is_idempotent(spark, folder, scratch):
     from ledgerwatch.sinks.endpoint import Endpoint
     from ledgerwatch.streaming.job import TransactionStreamJob
 
-    job = TransactionStreamJob(streams.landed_source(spark, folder), f"{scratch}/lake", f"{scratch}/ck")
+    job = TransactionStreamJob(landed_topic(folder), f"{scratch}/lake", f"{scratch}/ck")
     job.run(spark, outputs=("raw", "invalid", "processed"))
     warehouse = Endpoint.files(f"{scratch}/warehouse")
     day = dt.date(2026, 3, 10)
