@@ -30,7 +30,7 @@ from .hashing import row_slices
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -98,7 +98,7 @@ class BytePairEncoder:
 
     def may_follow(self, first: int, second: int) -> bool:
         """True if the encoding of both tokens' bytes is these two tokens."""
-        if len(self.fits) > 1_000_000:
+        if len(self.fits) > 250_000:
             self.fits.clear()
         self.fits[first << 32 | second] = found = self._may_follow(first, second)
         return found
