@@ -6,8 +6,11 @@ whole-stage code generation on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerwatch.schema import WIRE_SCHEMA
 
@@ -36,15 +39,56 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(body_text(value))
 
 
+def _wrapped(text: Column) -> Column:
+    """The body as the only element of an array, followed by a marker. Trailing
+    text or a second value shows as a missing marker or a longer array."""
+    return F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
+
+
+def parse_single(text: Column, element_type: str, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the one JSON value that ``text`` consists of; null where it is
+    not one value of that type. The text is parsed once, however often ``use``
+    names the value."""
+    schema = f"body array<{element_type}>, end boolean"
+    parsed = F.from_json(_wrapped(text), schema, {"allowSingleQuotes": "false"})
+    found = F.transform(
+        F.array(parsed),
+        lambda p: F.when(p["end"] & (F.size(p["body"]) == 1) & F.get(p["body"], F.lit(0)).isNotNull(), use(F.get(p["body"], F.lit(0)))),
+    )
+    return F.when(F.is_valid_utf8(text), F.get(found, F.lit(0)))
+
+
+def _number_literal(text: Column, name: str, member: Column) -> Column:
+    """A number as the body spells it (12.70 and 1e3 stay so)."""
+    spelled = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda s: s.try_cast("double") == member.cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), member.cast("string"))
+
+
+def _member(text: Column, name: str, data_type: T.DataType, member: Column) -> Column:
+    """A member as text or number; null for any other kind of value."""
+    kind = F.schema_of_variant(member)
+    if isinstance(data_type, T.DoubleType):
+        return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), member.cast("double"))
+    return F.when(kind.isin("STRING", "BIGINT"), member.cast("string")).when(
+        kind.rlike("^(DECIMAL|DOUBLE)"), _number_literal(text, name, member)
+    )
+
+
 def decode_body(value: Column) -> Column:
     """Parse a body into the fixed seven-field struct.
 
-    Bodies that are not valid UTF-8 give null, and so do null and empty
-    bodies. Broken JSON, arrays and the literal null give a struct of nulls
-    (permissive parsing). A quoted amount gives a null amount only.
+    Null for every body that is not exactly one JSON object in valid UTF-8.
+    Numbers in text fields keep their spelling. A value of the wrong kind (a
+    quoted amount; a boolean, object or array as text) gives a null field only.
     """
     text = body_text(value)
-    return F.when(F.is_valid_utf8(text), F.from_json(text, WIRE_SCHEMA, {"allowSingleQuotes": "false"}))
+    members = ",".join(f"{f.name}:variant" for f in WIRE_SCHEMA.fields)
+    return parse_single(
+        text,
+        f"struct<{members}>",
+        lambda body: F.struct(*[_member(text, f.name, f.dataType, body[f.name]).alias(f.name) for f in WIRE_SCHEMA.fields]),
+    )
 
 
 def event_time(text: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerwatch.functions.codec import parse_single
 from ledgerwatch.schema import WIRE_FIELDS
 
 # The UDFs below are shipped to Python workers by value, so executors need
@@ -46,26 +47,15 @@ def merchant_text_variants(valid: DataFrame) -> DataFrame:
     )
 
 
-# A bare non-finite number token in value position (after ':', '[' or ',' and
-# before ',', ']' or '}'), which the transaction decoder accepts but Spark's
-# key reader rejects.
-NON_FINITE_VALUE = r"([:\[,]\s*)[+-]?(NaN|Infinity)(?=\s*[,\]}])"
-
-
 def top_level_keys(body: Column) -> Column:
-    """Top-level member names of a JSON object body, null when the body is
-    not one object. Bodies the key reader rejects only for NaN/Infinity
-    values are read again with those values written as 0; member names are
-    unaffected because the tokens are only rewritten in value position."""
-    direct = F.json_object_keys(body)
-    retried = F.json_object_keys(F.regexp_replace(body, NON_FINITE_VALUE, "$10"))
-    return F.coalesce(direct, F.when(body.rlike("(NaN|Infinity)"), retried))
+    """Top-level member names of a body that the transaction decoder accepts, else null."""
+    return parse_single(body, "map<string,string>", F.map_keys)
 
 
 def unknown_payload_keys(records: DataFrame) -> DataFrame:
     """(member_name, messages): top-level members outside the fixed schema."""
     text = F.col("value").cast("string")
-    bodies = records.where(F.is_valid_utf8(text)).select(top_level_keys(text).alias("keys"))
+    bodies = records.select(top_level_keys(text).alias("keys"))
     names = bodies.select(F.explode(F.array_distinct("keys")).alias("member_name"))
     return (
         names.where(~F.col("member_name").isin(*WIRE_FIELDS))

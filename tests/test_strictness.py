@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.codec import event_time
 from ledgerwatch.operators import reports, tiers
 from ledgerwatch.operators import transactions as tx
+from ledgerwatch.operators.text import unknown_payload_keys
 from ledgerwatch.plans import batch
 from ledgerwatch.session import use_utc
 from ledgerwatch.sinks.published import PublishedTable
@@ -26,6 +27,27 @@ def test_single_quoted_body_is_not_json(spark):
     assert [r.merchant for r in got] == [None, "shop"]
 
 
+@pytest.mark.parametrize("text", ['{"merchant": "a"} junk', '{"merchant": "a"}{"merchant": "b"}', '{"merchant": "a"}, {"merchant": "b"}', '{"merchant": "a"}] junk', '[{"merchant": "a"}]', '{"merchant": "a"'])
+def test_only_a_single_object_is_a_body(spark, text):
+    rows = records(spark, [raw_body(text)])
+    assert tx.decode_wire(rows, keep=()).first() == (None,) * 7
+    assert unknown_payload_keys(records(spark, [raw_body(text.replace("merchant", "memo"))])).count() == 0
+
+
+def test_values_of_the_wrong_kind_are_null(spark):
+    bodies = ['{"merchant": true, "amount": "NaN"}', '{"merchant": {"n": 1}, "amount": "Infinity"}', '{"merchant": [1], "amount": true}', '{"merchant": null, "amount": "5"}']
+    got = tx.decode_wire(records(spark, [raw_body(b) for b in bodies])).collect()
+    assert [(r.merchant, r.amount) for r in got] == [(None, None)] * 4
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    numbers = ["1234", "12.70", "1e3", "-0.50", "12345678901234567890123", "NaN"]
+    bodies = [f'{{"memo": {{"merchant": 7.0}}, "merchant": {n}, "amount": {n}}}' for n in numbers]
+    got = tx.decode_wire(records(spark, [raw_body(b) for b in bodies])).orderBy("msg_id").collect()
+    assert [r.merchant for r in got] == numbers
+    assert [r.amount for r in got[:-1]] == [float(n) for n in numbers[:-1]] and got[-1].amount != got[-1].amount
+
+
 def test_no_shuffle_between_scan_and_decoding(spark, data_dir):
     plan = batch.decoded(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
