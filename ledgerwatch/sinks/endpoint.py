@@ -18,6 +18,11 @@ from pyspark.sql.utils import AnalysisException
 # Declared type of the operational table's id column.
 OPERATIONAL_ID_TYPE = "transaction_id VARCHAR(50)"
 
+# How Spark names a folder or table that is missing or still without files.
+NOT_CREATED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
+# How databases word the error for a missing table.
+NO_SUCH_TABLE = ("does not exist", "doesn't exist", "invalid object name")
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -56,13 +61,12 @@ class Endpoint:
         return reader.load() if self.path is None else reader.load(self.path)
 
     def read_if_exists(self, spark: SparkSession) -> DataFrame | None:
+        """The target's rows, or None where it has not been created. Any other
+        failure to read it is raised."""
         try:
-            df = self.read(spark)
-            df.schema  # resolves the relation; a missing target raises here
-            return df
-        except AnalysisException:
-            return None
-        except Exception as err:  # JDBC reports a missing table as SQLException
-            if "SQLException" in type(err).__name__ or "does not exist" in str(err).lower():
+            return self.read(spark)
+        except Exception as err:
+            condition = err.getCondition() if isinstance(err, AnalysisException) else None
+            if condition in NOT_CREATED or any(words in str(err).lower() for words in NO_SUCH_TABLE):
                 return None
             raise

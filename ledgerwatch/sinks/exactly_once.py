@@ -10,6 +10,9 @@ run the target is read back with a filter on that pair (pushed down to the
 database or the Parquet scan) and the batch is anti-joined with it on the
 row key, so a retried batch appends exactly the rows that are missing. Later
 batches of the run are appended directly, with no read.
+
+A table that exists without these two columns keeps its shape. Its landed rows
+are found by key alone, read within the range of keys that the batch covers.
 """
 
 from __future__ import annotations
@@ -37,22 +40,24 @@ class BatchKeyedAppend:
     endpoint: Endpoint
     stream_name: str
     key: str = "msg_id"
-    _checked: bool = field(default=False, init=False)
+    _stamps: bool | None = field(default=None, init=False)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        stamped = rows.withColumns(
-            {STREAM_COL: F.lit(self.stream_name), BATCH_COL: F.lit(batch_id).cast("long")}
-        )
-        if not self._checked:
-            stamped = self._missing_only(stamped, batch_id)
-        self.endpoint.append(stamped)
-        self._checked = True
-
-    def _missing_only(self, stamped: DataFrame, batch_id: int) -> DataFrame:
-        existing = self.endpoint.read_if_exists(stamped.sparkSession)
-        if existing is None:
-            return stamped
-        landed = existing.where(
-            (F.col(STREAM_COL) == self.stream_name) & (F.col(BATCH_COL) == batch_id)
-        ).select(self.key)
-        return stamped.join(landed, self.key, "left_anti")
+        existing, stamps = None, self._stamps
+        if stamps is None:
+            existing = self.endpoint.read_if_exists(rows.sparkSession)
+            stamps = existing is None or {STREAM_COL, BATCH_COL} <= set(existing.columns)
+        if existing is not None:
+            landed = self._of_batch(existing, batch_id) if stamps else self._in_key_range(existing, rows)
+            rows = rows.join(landed.select(self.key), self.key, "left_anti")
+        if stamps:
+            rows = rows.withColumns({STREAM_COL: F.lit(self.stream_name), BATCH_COL: F.lit(batch_id).cast("long")})
+        self.endpoint.append(rows)
+        self._stamps = stamps
+
+    def _of_batch(self, existing: DataFrame, batch_id: int) -> DataFrame:
+        return existing.where((F.col(STREAM_COL) == self.stream_name) & (F.col(BATCH_COL) == batch_id))
+
+    def _in_key_range(self, existing: DataFrame, rows: DataFrame) -> DataFrame:
+        first, last = rows.agg(F.min(self.key), F.max(self.key)).first()
+        return existing.where(F.col(self.key).between(first, last))

@@ -1,5 +1,6 @@
 """Batch-keyed appends add each row once across a retried batch."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.sinks.endpoint import Endpoint
@@ -24,6 +25,25 @@ def test_retried_batch_appends_only_missing_rows(spark, scratch):
     assert ids == list(range(15))
 
 
+def test_existing_table_keeps_its_columns_and_rows(spark, scratch):
+    target = Endpoint.files(f"{scratch}/t")
+    rows = spark.range(20).select(F.col("id").alias("msg_id"), (F.col("id") * 2).alias("v"))
+    target.append(rows.where("msg_id < 5"))
+    # The first attempt lands some rows of the batch, then fails.
+    BatchKeyedAppend(target, "s").write(rows.where("msg_id in (5, 8)"), 0)
+    retry = BatchKeyedAppend(target, "s")
+    retry.write(rows.where("msg_id between 5 and 9"), 0)
+    retry.write(rows.where("msg_id >= 10"), 1)
+    assert target.read(spark).columns == ["msg_id", "v"]
+    assert sorted(r.msg_id for r in target.read(spark).collect()) == list(range(20))
+
+
+def test_unreadable_target_is_not_taken_for_a_missing_one(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/t")
+    with pytest.raises(Exception):
+        Endpoint(format="no-such-format", path=f"{scratch}/t").read_if_exists(spark)
+
+
 def test_identity_follows_the_checkpoint():
     assert stream_identity("s", "/a/ck") == stream_identity("s", "/a/ck")
     assert stream_identity("s", "/a/ck") != stream_identity("s", "/b/ck")
