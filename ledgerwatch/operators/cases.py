@@ -50,14 +50,14 @@ def labels(cases: DataFrame) -> DataFrame:
     )
 
 
-def _spread_key(rows: DataFrame) -> DataFrame:
+def _spread_key(rows: DataFrame, own: str = "msg_id") -> DataFrame:
     """Join key that keeps rows without a usable id spread out: they take
-    their own msg_id with ``_real`` false, which no case can match, instead
+    their own id (column ``own``) with ``_real`` false, which no case can match, instead
     of all sharing a null key in one partition."""
     match_id = normalized_id(F.col("transaction_id"))
     return rows.withColumns(
         {
-            "_key": F.coalesce(match_id, F.col("msg_id").cast("string")),
+            "_key": F.coalesce(match_id, F.col(own).cast("string")),
             "_real": match_id.isNotNull(),
         }
     )
@@ -73,6 +73,20 @@ def _with_match_id(rows: DataFrame) -> DataFrame:
     )
 
 
+def covered_rows(rows: DataFrame, cases: DataFrame) -> DataFrame:
+    """Rows whose latest case is resolved, with its ``label``."""
+    return _with_match_id(rows).join(labels(cases), "match_id").drop("match_id")
+
+
+def first_covered_row(scored: DataFrame, cases: DataFrame) -> DataFrame:
+    """Every case with the transaction that it covers, the one with the
+    smallest msg_id of several; nulls where there is none."""
+    columns = ["msg_id", "account_id", "amount", "event_time", "risk_score"]
+    first = _with_match_id(scored).groupBy("match_id").agg(F.min(F.struct(*columns)).alias("row"))
+    keyed = _spread_key(cases.select("case_id", "transaction_id"), own="case_id")
+    return keyed.join(_case_keys(first), ["_key", "_real"], "left").select("case_id", *[f"row.{c}" for c in columns])
+
+
 def compliance_case_queue(scored: DataFrame, cases: DataFrame) -> DataFrame:
     """Flagged rows that no case (open or closed) covers yet."""
     flagged = _spread_key(scored.where(F.col("is_fraud")))
@@ -271,7 +285,7 @@ def case_backlog_by_age(cases: DataFrame, as_of) -> DataFrame:
 
 # Reference SQL over scored rows (``transactions.TRANSACTIONS_SQL_CTE``) and
 # case_outcomes: ids matched trimmed and lower-cased, latest case per id.
-def _cases_sql(select: str) -> str:
+def cases_sql(select: str) -> str:
     from ledgerwatch.operators.transactions import TRANSACTIONS_SQL_CTE
 
     return TRANSACTIONS_SQL_CTE + r""", case_ids AS (
@@ -287,13 +301,13 @@ def _cases_sql(select: str) -> str:
 """ + select
 
 
-COMPLIANCE_CASE_QUEUE_SQL = _cases_sql("""
+COMPLIANCE_CASE_QUEUE_SQL = cases_sql("""
 SELECT msg_id, transaction_id, account_id, amount, event_time, risk_score
 FROM scored_ids s
 WHERE is_fraud AND (match_id IS NULL OR match_id NOT IN (SELECT match_id FROM latest))
 """)
 
-RULE_BACKTEST_SQL = _cases_sql("""
+RULE_BACKTEST_SQL = cases_sql("""
 , labeled AS (
   SELECT s.amount, l.outcome = 'confirmed_fraud' AS positive
   FROM scored_ids s JOIN latest l USING (match_id)
@@ -312,7 +326,7 @@ SELECT rule_set, tp, fp, fn, tn,
 FROM counts
 """)
 
-ACCOUNT_CASE_EXPOSURE_SQL = _cases_sql("""
+ACCOUNT_CASE_EXPOSURE_SQL = cases_sql("""
 SELECT s.account_id, count(*) AS covered_txns,
        count(*) FILTER (WHERE l.outcome = 'confirmed_fraud') AS confirmed_txns,
        sum(s.amount) FILTER (WHERE l.outcome = 'confirmed_fraud') AS confirmed_amount,
@@ -331,7 +345,7 @@ WHERE opened_at <= TIMESTAMPTZ '2026-03-31 00:00:00+00'
 GROUP BY 1
 """
 
-MERCHANT_RISK_RANKING_SQL = _cases_sql("""
+MERCHANT_RISK_RANKING_SQL = cases_sql("""
 , per_merchant AS (
   SELECT s.merchant, count(*) AS investigated,
          count(*) FILTER (WHERE l.outcome = 'confirmed_fraud') AS confirmed,
@@ -345,7 +359,7 @@ SELECT CAST(row_number() OVER (ORDER BY confirmed / (confirmed + legitimate) DES
 FROM per_merchant
 """)
 
-CHANNEL_RISK_BY_HOUR_SQL = _cases_sql("""
+CHANNEL_RISK_BY_HOUR_SQL = cases_sql("""
 SELECT s.channel, CAST(hour(s.event_time) AS INTEGER) AS hour_of_day, count(*) AS txn_count,
        count(*) FILTER (WHERE s.is_fraud) AS fraud_alerts,
        count(*) FILTER (WHERE s.is_fraud) / count(*) AS fraud_rate,
@@ -359,7 +373,7 @@ WHERE s.event_time IS NOT NULL
 GROUP BY 1, 2
 """)
 
-ALERT_PRECISION_BY_DAY_SQL = _cases_sql("""
+ALERT_PRECISION_BY_DAY_SQL = cases_sql("""
 , labeled AS (
   SELECT CAST(s.event_time AS DATE) AS day, s.is_fraud AS flag, l.outcome = 'confirmed_fraud' AS positive
   FROM scored_ids s JOIN latest l USING (match_id)

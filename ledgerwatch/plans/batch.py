@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch.functions.rules import HIGH_VALUE, STANDARD, RuleSet
 from ledgerwatch.operators import archive as arc
 from ledgerwatch.operators import cases as cs
-from ledgerwatch.operators import dedup, offsets, quality, reports, shapes, text, tiers
+from ledgerwatch.operators import dedup, movements, offsets, quality, reports, shapes, text, tiers
 from ledgerwatch.operators import transactions as tx
 from ledgerwatch.schema import SCORED_COLUMNS, TRANSACTION_COLUMNS, WIRE_FIELDS
 from ledgerwatch.session import use_utc
@@ -305,6 +305,17 @@ def account_case_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return cs.account_case_exposure(scored_rows(spark, folder), case_rows(spark, folder))
 
 
+def case_context_report(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.case_context_report(scored_rows(spark, folder), case_rows(spark, folder))
+
+
+def compromise_point_report(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.compromise_points(scored_rows(spark, folder), case_rows(spark, folder))
+
+
+def location_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.location_velocity(scored_rows(spark, folder))
+
 
 # Learned fraud probability -------------------------------------------------
 

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from ledgerwatch.operators import archive, audit, cases, dedup, offsets, quality, reports, shapes, text, tiers, transactions
+from ledgerwatch.operators import archive, audit, cases, dedup, movements, offsets, quality, reports, shapes, text, tiers, transactions
 from ledgerwatch.plans import batch, lake, streams
 from ledgerwatch.streaming import reports as stream_reports
 
@@ -64,6 +64,9 @@ REFERENCE = {
     "merchant_risk_ranking": cases.MERCHANT_RISK_RANKING_SQL,
     "channel_risk_by_hour": cases.CHANNEL_RISK_BY_HOUR_SQL,
     "alert_precision_by_day": cases.ALERT_PRECISION_BY_DAY_SQL,
+    "location_velocity": movements.LOCATION_VELOCITY_SQL,
+    "case_context_report": movements.CASE_CONTEXT_SQL,
+    "compromise_point_report": movements.COMPROMISE_POINTS_SQL,
 }
 
 # Jobs that stream or write: checked on one folder, through their plans.
