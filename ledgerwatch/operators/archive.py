@@ -25,6 +25,21 @@ def replay(archive: DataFrame, rules: RuleSet | str = STANDARD) -> tuple[DataFra
     return tx.scored(decoded, rules), tx.invalid(decoded)
 
 
+def transaction_history(archive: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Valid transactions of the archive and the topic, each once.
+
+    Rows that agree in all transaction columns are one transaction, nulls
+    included. ``archive_copies`` and ``topic_copies`` count the rows behind it.
+    """
+    copies = {"archive_copies": archive_as_decoded(archive), "topic_copies": decoded}
+    rows = [
+        tx.valid(table).select(*TRANSACTION_COLUMNS, *[F.lit(int(c == name)).alias(c) for c in copies])
+        for name, table in copies.items()
+    ]
+    once = rows[0].union(rows[1]).groupBy(*TRANSACTION_COLUMNS).agg(*[F.sum(c).alias(c) for c in copies])
+    return tx.score(once).select(*TRANSACTION_COLUMNS, "risk_score", "is_fraud", *copies)
+
+
 def encode_archive(archive: DataFrame) -> DataFrame:
     """One JSON body per archive row, members in archive order, nulls kept."""
     return archive.select(codec.encode_archive_row(*ARCHIVE_COLUMNS).alias("body"))
@@ -60,3 +75,19 @@ SELECT transaction_id, account_id, amount, channel, merchant, location, event_ti
        CAST(""" + _ARCHIVE_TIME + r""" AS DATE) AS event_date
 FROM raw_archive
 """
+
+TRANSACTION_HISTORY_SQL = tx.TRANSACTIONS_SQL_CTE + r"""
+, archived AS (
+  SELECT transaction_id, account_id, amount, channel, merchant, location, """ + _ARCHIVE_TIME + r""" AS event_time
+  FROM raw_archive
+), copies AS (
+  SELECT *, 1 AS archived, 0 AS received FROM archived
+  WHERE transaction_id IS NOT NULL AND merchant IS NOT NULL AND amount > 0 AND amount < 1000000 AND NOT isnan(amount)
+  UNION ALL
+  SELECT transaction_id, account_id, amount, channel, merchant, location, event_time, 0, 1 FROM valid
+)
+SELECT transaction_id, account_id, amount, channel, merchant, location, event_time,
+       CAST(CASE WHEN amount > 8000 THEN 95 WHEN amount > 5000 THEN 70 WHEN amount > 3000 THEN 40 ELSE 10 END AS INTEGER) AS risk_score,
+       amount > 8000 AS is_fraud, CAST(sum(archived) AS BIGINT), CAST(sum(received) AS BIGINT)
+FROM copies GROUP BY ALL
+"""

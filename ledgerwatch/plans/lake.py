@@ -18,7 +18,7 @@ from ledgerwatch.operators.audit import sink_consistency
 from ledgerwatch.plans import batch
 from ledgerwatch.plans.streams import run_full_job
 from ledgerwatch.streaming.job import TransactionStreamJob
-from ledgerwatch.schema import ARCHIVE_COLUMNS, TRANSACTION_COLUMNS
+from ledgerwatch.schema import ARCHIVE_COLUMNS, OPERATIONAL_TABLE_COLUMNS, TRANSACTION_COLUMNS
 from ledgerwatch.session import use_utc, work_dir
 from ledgerwatch.sinks.endpoint import Endpoint
 from ledgerwatch.sinks.published import PublishedTable
@@ -58,6 +58,15 @@ def raw_zone_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark).select(*ARCHIVE_COLUMNS, "event_date")
 
 
+def transaction_history_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the history of archive and topic; a rerun publishes the same rows again."""
+    history = arc.transaction_history(batch.archive_rows(spark, folder), batch.decoded(spark, folder))
+    table = PublishedTable(work_dir(spark, "transaction_history"))
+    table.replace_days(spark, history.withColumn("event_date", F.to_date("event_time")))
+    published = table.read(spark)
+    return history.limit(0) if published is None else published.select(*history.columns)
+
+
 def restate_warehouse_days(
     spark: SparkSession,
     warehouse: PublishedTable,
@@ -80,9 +89,7 @@ def operational_table_write(spark: SparkSession, folder: str) -> DataFrame:
     """Append the typed operational rows to a new table (created if missing)."""
     table = Endpoint.files(work_dir(spark, "operational_table"))
     table.append(shapes.operational_typed(batch.scored_rows(spark, folder)).drop("msg_id"))
-    return table.read(spark).select(
-        "transaction_id", "account_id", "amount", "risk_score", "is_fraud", "timestamp"
-    )
+    return table.read(spark).select(*OPERATIONAL_TABLE_COLUMNS)
 
 
 def stream_publish(spark: SparkSession, folder: str, topic: str = "bank_transactions") -> DataFrame:

@@ -20,7 +20,7 @@ from ledgerwatch.sinks.endpoint import Endpoint
 from ledgerwatch.sources.topic import TopicSource, landed_topic
 from ledgerwatch.streaming import reports as sr
 from ledgerwatch.streaming.fanout import latest_batch_counts
-from ledgerwatch.streaming.job import TransactionStreamJob, await_all
+from ledgerwatch.streaming.job import TransactionStreamJob, await_all, operational_table_query
 from ledgerwatch.streaming.loader import load_processed_zone
 
 RAW_ZONE_COLUMNS = ("msg_id", "transaction_id", "account_id", "amount", "channel", "merchant", "location", "event_time", "payload", "event_date")
@@ -107,6 +107,14 @@ def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     return job.operational.read(spark).select(*OPERATIONAL_COLUMNS)
 
 
+def operational_table_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored rows in the typed table, which has neither message ids nor batch columns."""
+    source, root = _setup(spark, folder, "operational_table_stream")
+    table = Endpoint.files(f"{root}/operational")
+    await_all([operational_table_query(source.read_stream(spark), table, f"{root}/checkpoints/operational")])
+    return table.read(spark)
+
+
 def warehouse_append(spark: SparkSession, folder: str) -> DataFrame:
     job = _fanout_only(spark, folder, "warehouse_append", False, True)
     return job.warehouse.read(spark).select(*WAREHOUSE_TABLE_COLUMNS)

@@ -79,3 +79,6 @@ WAREHOUSE_COLUMNS = (
     "risk_score",
     "is_fraud",
 )
+
+# The typed operational table, which has no message id.
+OPERATIONAL_TABLE_COLUMNS = ("transaction_id", "account_id", "amount", "risk_score", "is_fraud", "timestamp")

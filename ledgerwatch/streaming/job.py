@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.functions.rules import STANDARD, RuleSet
+from ledgerwatch.operators import shapes
 from ledgerwatch.operators import transactions as tx
-from ledgerwatch.schema import SCORED_COLUMNS, TRANSACTION_COLUMNS
+from ledgerwatch.schema import OPERATIONAL_TABLE_COLUMNS, SCORED_COLUMNS, TRANSACTION_COLUMNS
 from ledgerwatch.session import use_utc
+from ledgerwatch.sinks.counted import CountedAppend
 from ledgerwatch.sinks.endpoint import Endpoint
 from ledgerwatch.sinks.exactly_once import BatchKeyedAppend, stream_identity
 from ledgerwatch.sources.topic import TopicSource
@@ -70,6 +72,20 @@ def zone_query(
     return apply_trigger(writer, trigger).start()
 
 
+def operational_table_query(
+    records: DataFrame, table: Endpoint, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Scored rows into the typed operational table, which is created if missing."""
+    spark = records.sparkSession
+    use_utc(spark)
+    rows = shapes.operational_typed(tx.scored(tx.decode(records))).select(*OPERATIONAL_TABLE_COLUMNS)
+    if table.read_if_exists(spark) is None:
+        table.append(spark.createDataFrame([], rows.schema))
+    sink = CountedAppend(table, f"{checkpoint.rstrip('/')}_notes")
+    writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).queryName("operational_table")
+    return apply_trigger(writer, trigger).start()
+
+
 @dataclass
 class TransactionStreamJob:
     """The whole monitoring job; ``start`` returns the running queries.

@@ -83,6 +83,7 @@ WRITING = {
     "sink_consistency_audit": (lake.sink_consistency_audit, audit.SINK_AUDIT_SQL),
     "raw_replay": (lake.raw_replay, archive.RAW_REPLAY_SQL),
     "raw_zone_compaction": (lake.raw_zone_compaction, archive.RAW_ZONE_COMPACTION_SQL),
+    "transaction_history_build": (lake.transaction_history_build, archive.TRANSACTION_HISTORY_SQL),
 }
 
 
