@@ -233,21 +233,25 @@ def train_language_models(docs: DataFrame, text_column: str = "text", lang_colum
     return models
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels, id_column: str = "doc_id", text_column: str = "text", keep: dict[str, Column] | None = None) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels, id_column: str = "doc_id", text_column: str = "text", keep: dict[str, Column] | None = None, with_text: bool = False) -> DataFrame:
     """One row per document: the id, lang_pred, score and rejected, and the columns in ``keep``.
 
+    ``with_text`` also returns the text, which then passes through Python only once.
+
     Null texts and texts without letters get ``und`` with a score of 0 and are
     rejected. Other columns of ``docs`` are not read.
     """
     sent = docs.sparkSession.sparkContext.broadcast(models)
     rows = docs.select(F.col(id_column), *[c.alias(n) for n, c in (keep or {}).items()], F.col(text_column).alias("text to identify"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1])
+    returned = rows.schema if with_text else rows.schema[:-1]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in returned)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = sent.value.predict(batch["text to identify"].to_pylist())
-            kept = {n: batch[n] for n in batch.schema.names[:-1]}
+            kept = {n: batch[n] for n in batch.schema.names[: None if with_text else -1]}
             types = {"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}
             yield pa.RecordBatch.from_pydict(kept | {n: pa.array(v, types[n]) for n, v in found.items()})
 
-    return rows.mapInArrow(predict, f"{schema}, lang_pred string, score double, rejected boolean")
+    found = rows.mapInArrow(predict, f"{schema}, lang_pred string, score double, rejected boolean")
+    return found.withColumnRenamed("text to identify", text_column)
