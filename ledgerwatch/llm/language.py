@@ -6,16 +6,23 @@ one 64-bit integer, 16 bits a character; models are arrays sorted by scrambled
 4-grams, searched through an index of their leading bits. A text goes to the
 language with the lowest cross-entropy a character. It is rejected if that is
 higher than nearly all training texts of the language reach at that length.
+
+All 4-grams of the training texts are kept. Models that are too large for one
+worker are cut into parts by the two middle letters of the 4-grams: contexts and
+shorter n-grams that a 4-gram falls back to share them. Workers then hold one
+part at a time and add up what each part gives for a text.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +32,8 @@ from .hashing import mix
 ORDER = 4
 SPACE = 32
 SLICE_CHARS = 1 << 19
-#: Most 4-grams in all models together; beyond it, the rarest are left out.
-MODEL_GRAMS = 1_500_000
+#: Numbers in one part of the models; a 4-gram has one for each language and about four more.
+PART_NUMBERS = 12_000_000
 CALIBRATION_ROWS = 20_000
 #: Length from which a longer text has no more reliable cross-entropy.
 STEADY_CHARS = 400
@@ -63,6 +70,12 @@ def grams(letters: np.ndarray) -> np.ndarray:
     return out
 
 
+def middle(gram: np.ndarray) -> np.ndarray:
+    """The two middle letters of each 4-gram, the later one first."""
+    letter = np.uint64(0xFFFF)
+    return ((gram >> np.uint64(16) & letter) << np.uint64(16)) | (gram >> np.uint64(32) & letter)
+
+
 def _pieces(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """4-grams of several texts at a time, with the position of the text of each."""
     held, owners, size = [], [], 0
@@ -102,26 +115,37 @@ class HashedArray:
         return at
 
 
+def discount_for(once: int, twice: int) -> float:
+    """What Kneser-Ney smoothing takes off each count, from how many n-grams occur once and twice."""
+    return once / (once + 2 * twice) if once and twice else 0.5
+
+
+Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
 class LanguageModels:
-    """Interpolated Kneser-Ney models that share their tables, a column for each language."""
+    """Interpolated Kneser-Ney models that share their tables, a column for each language.
 
-    def __init__(self, languages: list[str], language: np.ndarray, gram: np.ndarray, count: np.ndarray) -> None:
-        self.languages = languages
-        self.limits = np.full(len(languages), np.inf)
-        self.usual = np.zeros(len(languages))
+    For a part of the models, ``shorter`` has the counts of n-grams by length
+    that don't follow from the part's 4-grams, and ``discounts`` those of all parts.
+    """
+
+    def __init__(self, languages: list[str], language: np.ndarray, gram: np.ndarray, count: np.ndarray, shorter: dict[int, Counts] | None = None, discounts: dict[int, float] | None = None) -> None:
         width = len(languages)
-        levels = []
-        for length in range(ORDER, 0, -1):
+        levels = [(language, gram, count.astype(np.float64))]
+        for length in range(ORDER - 1, 0, -1):
+            if shorter and length in shorter:
+                language, gram, count = shorter[length]
+            else:
+                # in shorter n-grams, count the different characters before them
+                pairs = np.unique(np.stack([language.astype(np.uint64), gram & np.uint64((1 << 16 * length) - 1)]), axis=1, return_counts=True)
+                language, gram, count = pairs[0][0].astype(np.int64), pairs[0][1], pairs[1]
             levels.append((language, gram, count.astype(np.float64)))
-            # in shorter n-grams, count the different characters before them
-            pairs = np.unique(np.stack([language.astype(np.uint64), gram & np.uint64((1 << 16 * (length - 1)) - 1)]), axis=1, return_counts=True)
-            language, gram, count = pairs[0][0].astype(np.int64), pairs[0][1], pairs[1]
         self.tables: list[HashedArray] = []
         self.backoffs: list[HashedArray] = []
         self.floor = np.full(width, -np.log(1 << 16), np.float32)
         for language, gram, count in reversed(levels):
-            once, twice = (count == 1).sum(), (count == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.5
+            discount = discounts[len(self.tables) + 1] if discounts else discount_for((count == 1).sum(), (count == 2).sum())
             contexts, context_of = np.unique(gram >> np.uint64(16), return_inverse=True)
             totals, kinds = np.zeros((len(contexts), width)), np.zeros((len(contexts), width))
             np.add.at(totals, (context_of, language), count)
@@ -151,13 +175,40 @@ class LanguageModels:
             out[missing] = weight + self.log_probabilities(gram[missing], level - 1)
         return out
 
+
+class LanguageIdentifier:
+    """Names the language of texts, with models in one or more parts.
+
+    A part has the 4-grams whose middle letters are in a range, given by its
+    first number and the one after its last.
+    """
+
+    def __init__(self, languages: list[str], parts: list[tuple[int, int, Broadcast]]) -> None:
+        self.languages, self.parts = languages, parts
+        self.limits = np.full(len(languages), np.inf)
+        self.usual = np.zeros(len(languages))
+
+    def _models(self, sent: Broadcast) -> LanguageModels:
+        # a broadcast keeps its value once read; of several parts, only one may be in memory
+        path = getattr(sent, "_path", None)
+        return sent.load_from_path(path) if path and len(self.parts) > 1 else sent.value
+
     def measure(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy a character for each text and language, and the number of characters."""
         total, lengths = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
-        for gram, owner in _pieces(texts):
-            starts = np.flatnonzero(np.diff(owner, prepend=-1))
-            total[owner[starts]] -= np.add.reduceat(self.log_probabilities(gram), starts, axis=0)
-            lengths += np.bincount(owner, minlength=len(texts))
+        models = None
+        for first, end, sent in self.parts:
+            del models
+            models = self._models(sent)
+            for gram, owner in _pieces(texts):
+                if len(self.parts) > 1:
+                    letters = middle(gram)
+                    inside = (letters >= first) & (letters < end)
+                    gram, owner = gram[inside], owner[inside]
+                if len(gram):
+                    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+                    total[owner[starts]] -= np.add.reduceat(models.log_probabilities(gram), starts, axis=0)
+                    lengths += np.bincount(owner, minlength=len(texts))
         return total / np.maximum(lengths, 1)[:, None], lengths
 
     def excess(self, entropy: np.ndarray, best: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -192,34 +243,59 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(kept), pa.string()), pa.array(kept.view(np.int64)), pa.array(counts)], ["lang", "gram", "n"])
 
 
-def train_language_models(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", most_grams: int = MODEL_GRAMS, rejected_share: float = 0.0005) -> LanguageModels:
+def _fit(counted: DataFrame, part_numbers: int) -> LanguageIdentifier:
+    """Models of all counted 4-grams (lang, gram, n), in as many parts as their size needs."""
+    context = counted.sparkSession.sparkContext
+    different = {r["lang"]: r["count"] for r in counted.groupBy("lang").count().collect()}
+    languages = sorted(different)
+    parts = math.ceil(sum(different.values()) * (len(languages) + ORDER) / part_numbers)
+
+    def arrays(counts: DataFrame) -> Counts:
+        table = counts.select("lang", "gram", "n").toArrow()
+        number = np.searchsorted(np.array(languages, object), table["lang"].to_numpy())
+        return number, table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
+
+    if parts <= 1:
+        whole = [(0, 1 << 32, context.broadcast(LanguageModels(languages, *arrays(counted))))] if languages else []
+        return LanguageIdentifier(languages, whole)
+
+    levels = {ORDER: counted}
+    for length in range(ORDER - 1, 0, -1):
+        ending = F.col("gram").bitwiseAND(F.lit((1 << 16 * length) - 1))
+        levels[length] = cut_lineage(levels[length + 1].groupBy("lang", ending.alias("gram")).agg(F.count("*").alias("n")))
+    discounts = {k: discount_for(*v.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()) for k, v in levels.items()}
+    letter = lambda place: F.shiftright("gram", 16 * place).bitwiseAND(F.lit(0xFFFF))
+    letters = F.shiftleft(letter(1), 16) + letter(2)
+    marks = counted.agg(F.percentile_approx(letters, [i / parts for i in range(1, parts)], max(10_000, 10 * parts))).first()[0]
+    bounds = [0, *sorted(set(marks) - {0}), 1 << 32]
+    single, sent = arrays(levels[1]), []
+    for first, end in zip(bounds[:-1], bounds[1:]):
+        inside = arrays(counted.where((letters >= first) & (letters < end)))
+        pairs = arrays(levels[2].where(letter(1).between(first >> 16, (end - 1) >> 16)))
+        sent.append((first, end, context.broadcast(LanguageModels(languages, *inside, {2: pairs, 1: single}, discounts))))
+    return LanguageIdentifier(languages, sent)
+
+
+def train_language_models(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", part_numbers: int = PART_NUMBERS, rejected_share: float = 0.0005) -> LanguageIdentifier:
     """Fit a model for each language on all rows that have one.
 
-    4-grams are counted over all texts. If more than ``most_grams`` differ, those
-    that occur least often are left out, which bounds the models' size. The limit
-    for rejection is set so that about ``rejected_share`` of CALIBRATION_ROWS
-    sampled training rows would lie over it, with as much again added to it.
+    All 4-grams of all texts count. ``part_numbers`` bounds the memory that the
+    models take at a time and doesn't change results. The limit for rejection is
+    set so that about ``rejected_share`` of CALIBRATION_ROWS sampled training
+    rows would lie over it, with as much again added to it.
     """
     rows = docs.select(whole_text(text_column).alias("text"), F.col(lang_column).alias("lang")).where("lang is not null")
     counted = cut_lineage(rows.mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    different = counted.count()
-    if different > most_grams:
-        least = counted.agg(F.percentile_approx("n", 1 - most_grams / different, 10_000)).first()[0]
-        counted = counted.where(F.col("n") > least)
-    table = counted.toArrow()
-    names = table["lang"].to_numpy()
-    languages = sorted(set(names))
-    number = np.searchsorted(np.array(languages, object), names) if languages else np.empty(0, np.int64)
-    models = LanguageModels(languages, number, table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy())
+    models = _fit(counted, part_numbers)
+    languages = models.languages
     if not languages:
         return models
-    sent = docs.sparkSession.sparkContext.broadcast(models)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = np.searchsorted(np.array(sent.value.languages, object), batch["lang"].to_numpy(zero_copy_only=False))
-            own = np.minimum(own, len(sent.value.languages) - 1)
-            entropy, lengths = sent.value.measure(batch["text"].to_pylist())
+            own = np.searchsorted(np.array(languages, object), batch["lang"].to_numpy(zero_copy_only=False))
+            own = np.minimum(own, len(languages) - 1)
+            entropy, lengths = models.measure(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(entropy[np.arange(len(own)), own]), pa.array(lengths)], ["own", "entropy", "length"])
 
     share = min(1.0, CALIBRATION_ROWS / max(1, rows.count()))
@@ -233,7 +309,7 @@ def train_language_models(docs: DataFrame, text_column: str = "text", lang_colum
     return models
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels, id_column: str = "doc_id", text_column: str = "text", keep: dict[str, Column] | None = None, with_text: bool = False) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageIdentifier, id_column: str = "doc_id", text_column: str = "text", keep: dict[str, Column] | None = None, with_text: bool = False) -> DataFrame:
     """One row per document: the id, lang_pred, score and rejected, and the columns in ``keep``.
 
     ``with_text`` also returns the text, which then passes through Python only once.
@@ -241,14 +317,13 @@ def identify_languages(docs: DataFrame, models: LanguageModels, id_column: str =
     Null texts and texts without letters get ``und`` with a score of 0 and are
     rejected. Other columns of ``docs`` are not read.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(models)
     rows = docs.select(F.col(id_column), *[c.alias(n) for n, c in (keep or {}).items()], F.col(text_column).alias("text to identify"))
     returned = rows.schema if with_text else rows.schema[:-1]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in returned)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = sent.value.predict(batch["text to identify"].to_pylist())
+            found = models.predict(batch["text to identify"].to_pylist())
             kept = {n: batch[n] for n in batch.schema.names[: None if with_text else -1]}
             types = {"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}
             yield pa.RecordBatch.from_pydict(kept | {n: pa.array(v, types[n]) for n, v in found.items()})

@@ -162,6 +162,17 @@ def test_language_of_held_out_texts(spark):
     assert got[5][1] and got[6] == ("one", False)
 
 
+def test_language_models_keep_every_gram_in_any_number_of_parts(spark):
+    """A small made-up language beside a large one, with models cut into many parts."""
+    docs = spark.createDataFrame([(prose(i, 300), "large") for i in range(40)] + [("zhu phe xo wyr gim", "small")], "text string, lang string")
+    whole, cut = language.train_language_models(docs), language.train_language_models(docs, part_numbers=400)
+    assert len(whole.parts) == 1 and len(cut.parts) > 3
+    new = [prose(99, 50), "wyr phe zhu", "", None, "эюя жщъ", "gim " * 300]
+    (entropy, lengths), (expected, expected_lengths) = cut.measure(new), whole.measure(new)
+    assert list(lengths) == list(expected_lengths) and entropy == pytest.approx(expected, rel=1e-5)
+    assert list(cut.predict(new)["lang_pred"]) == ["large", "small", "und", "und", *whole.predict(new)["lang_pred"][4:]]
+
+
 def test_character_probabilities_sum_to_one():
     import numpy as np
 
