@@ -5,7 +5,8 @@ are lower-cased and everything but letters becomes a single space. A 4-gram is
 one 64-bit integer, 16 bits a character; models are arrays sorted by scrambled
 4-grams, searched through an index of their leading bits. A text goes to the
 language with the lowest cross-entropy a character. It is rejected if that is
-higher than nearly all training texts of the language reach at that length.
+higher than nearly all training texts of the language reach at that length,
+each measured with models of the other half of the texts, as a new text would be.
 
 All 4-grams of the training texts are kept. Models that are too large for one
 worker are cut into parts by the two middle letters of the 4-grams: contexts and
@@ -34,7 +35,10 @@ SPACE = 32
 SLICE_CHARS = 1 << 19
 #: Numbers in one part of the models; a 4-gram has one for each language and about four more.
 PART_NUMBERS = 12_000_000
-CALIBRATION_ROWS = 20_000
+#: Ranks of percentiles are right to one part in so many.
+RANKS = 20_000
+#: Cross-entropy, in nats a character, over which nothing passes as a language whose texts are all in one half; unseen letters take twice as much.
+UNMEASURED_LIMIT = 8 * np.log(2)
 #: Length from which a longer text has no more reliable cross-entropy.
 STEADY_CHARS = 400
 UNDETERMINED = "und"
@@ -185,8 +189,8 @@ class LanguageIdentifier:
 
     def __init__(self, languages: list[str], parts: list[tuple[int, int, Broadcast]]) -> None:
         self.languages, self.parts = languages, parts
-        self.limits = np.full(len(languages), np.inf)
-        self.usual = np.zeros(len(languages))
+        self.limits = np.zeros(len(languages))
+        self.usual = np.full(len(languages), UNMEASURED_LIMIT)
 
     def _models(self, sent: Broadcast) -> LanguageModels:
         # a broadcast keeps its value once read; of several parts, only one may be in memory
@@ -229,18 +233,19 @@ class LanguageIdentifier:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, gram, n) of each batch."""
+    """(lang, half, gram, n) of each batch."""
     for batch in batches:
-        by_language: dict[str, list[int]] = {}
-        for i, language in enumerate(batch["lang"].to_pylist()):
-            by_language.setdefault(language, []).append(i)
-        for language, rows in by_language.items():
+        groups: dict[tuple[str, int], list[int]] = {}
+        for i, (language, code) in enumerate(zip(batch["lang"].to_pylist(), batch["code"].to_pylist())):
+            groups.setdefault((language, code & 1), []).append(i)
+        for (language, half), rows in groups.items():
             kept, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
             for gram, _ in _pieces(batch["text"].take(pa.array(rows)).to_pylist()):
                 new, n = np.unique(gram, return_counts=True)
                 kept, place = np.unique(np.concatenate([kept, new]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, n])).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array([language] * len(kept), pa.string()), pa.array(kept.view(np.int64)), pa.array(counts)], ["lang", "gram", "n"])
+            names, halves = pa.array([language] * len(kept), pa.string()), pa.array(np.full(len(kept), half))
+            yield pa.RecordBatch.from_arrays([names, halves, pa.array(kept.view(np.int64)), pa.array(counts)], ["lang", "half", "gram", "n"])
 
 
 def _fit(counted: DataFrame, part_numbers: int) -> LanguageIdentifier:
@@ -281,31 +286,43 @@ def train_language_models(docs: DataFrame, text_column: str = "text", lang_colum
 
     All 4-grams of all texts count. ``part_numbers`` bounds the memory that the
     models take at a time and doesn't change results. The limit for rejection is
-    set so that about ``rejected_share`` of CALIBRATION_ROWS sampled training
-    rows would lie over it, with as much again added to it.
+    set so that about ``rejected_share`` of a language's different training texts
+    would lie over it, with as much again added to it.
     """
     rows = docs.select(whole_text(text_column).alias("text"), F.col(lang_column).alias("lang")).where("lang is not null")
-    counted = cut_lineage(rows.mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    rows = rows.withColumn("code", F.xxhash64("text"))
+    counted = rows.mapInArrow(_count, "lang string, half bigint, gram bigint, n bigint").groupBy("lang", "gram")
+    counted = cut_lineage(counted.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("half")).alias("odd")))
     models = _fit(counted, part_numbers)
-    languages = models.languages
-    if not languages:
+    if not models.languages:
         return models
+    even = counted.select("lang", "gram", (F.col("n") - F.col("odd")).alias("n")).where("n > 0")
+    odd = counted.select("lang", "gram", F.col("odd").alias("n")).where("n > 0")
+    others = [_fit(odd, part_numbers), _fit(even, part_numbers)]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = np.searchsorted(np.array(languages, object), batch["lang"].to_numpy(zero_copy_only=False))
-            own = np.minimum(own, len(languages) - 1)
-            entropy, lengths = models.measure(batch["text"].to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(entropy[np.arange(len(own)), own]), pa.array(lengths)], ["own", "entropy", "length"])
-
-    share = min(1.0, CALIBRATION_ROWS / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    seen = sample.mapInArrow(measure, "own bigint, entropy double, length bigint").where("length > 0").toArrow()
-    own, entropy, lengths = (seen[c].to_numpy() for c in ("own", "entropy", "length"))
-    for i in range(len(languages)):
-        if (own == i).any():
-            models.usual[i] = np.median(entropy[own == i])
-            models.limits[i] = 2 * max(1.0, np.quantile(models.excess(entropy, own, lengths)[own == i], 1 - rejected_share))
+            halves = batch["code"].to_numpy() & 1
+            for half, other in enumerate(others):
+                place = {language: i for i, language in enumerate(other.languages)}
+                own = np.array([place.get(language, -1) for language in batch["lang"].to_pylist()], np.int64)
+                kept = np.flatnonzero((halves == half) & (own >= 0))
+                part = batch.take(pa.array(kept))
+                entropy, lengths = other.measure(part["text"].to_pylist())
+                found = pa.array(entropy[np.arange(len(kept)), own[kept]], pa.float64()) if len(kept) else pa.array([], pa.float64())
+                yield pa.RecordBatch.from_arrays([part["lang"], part["code"], found, pa.array(lengths)], ["lang", "code", "entropy", "length"])
+
+    measured = rows.mapInArrow(measure, "lang string, code bigint, entropy double, length bigint").where("length > 0")
+    # copies of a text count once
+    measured = cut_lineage(measured.groupBy("lang", "code", "length").agg(F.min("entropy").alias("entropy")))
+    usual = measured.groupBy("lang").agg(F.percentile_approx("entropy", 0.5, RANKS).alias("usual"))
+    excess = (F.col("entropy") - F.col("usual")) * F.sqrt(F.least("length", F.lit(STEADY_CHARS)))
+    limits = measured.join(F.broadcast(usual), "lang").groupBy("lang").agg(F.first("usual").alias("usual"), F.percentile_approx(excess, 1 - rejected_share, RANKS).alias("excess"))
+    for row in limits.collect():
+        i = models.languages.index(row["lang"])
+        models.usual[i], models.limits[i] = row["usual"], 2 * max(1.0, row["excess"])
+    for _, _, sent in others[0].parts + others[1].parts:
+        sent.unpersist()
     return models
 
 

@@ -173,6 +173,24 @@ def test_language_models_keep_every_gram_in_any_number_of_parts(spark):
     assert list(cut.predict(new)["lang_pred"]) == ["large", "small", "und", "und", *whole.predict(new)["lang_pred"][4:]]
 
 
+def test_new_texts_of_rare_languages_are_not_rejected(spark):
+    """Made-up languages: a frequent one, a rare one with many copies of one text, and one with a single text."""
+    def say(language, seed, n=120):
+        sounds = random.Random(language)
+        words = ["".join(sounds.choices("bcdfghjklmnprstvz", k=1) + sounds.choices("aeiouy", k=1) + sounds.choices("lmnrst", k=1)) for _ in range(300)]
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(words, k=rng.randint(1, 3))) for _ in range(n))
+
+    docs = [(prose(i, 60), "frequent") for i in range(300)] + [(say(1, i), "rare") for i in range(8)] + [(say(1, 0), "rare")] * 200
+    docs.append((say(2, 0).translate(str.maketrans("aeiouy", "áéíóúý")), "single"))
+    models = language.train_language_models(spark.createDataFrame(docs, "text string, lang string"))
+    found = models.predict([say(1, i) for i in range(100, 120)])
+    assert set(found["lang_pred"]) == {"rare"} and not found["rejected"].any()
+    single = models.predict([docs[-1][0], say(2, 1).translate(str.maketrans("aeiouy", "áéíóúý"))])
+    assert set(single["lang_pred"]) == {"single"} and not single["rejected"].any()
+    assert models.predict(["эюя жщъ " * 30, "漢字仮名 " * 30])["rejected"].all()
+
+
 def test_character_probabilities_sum_to_one():
     import numpy as np
 
