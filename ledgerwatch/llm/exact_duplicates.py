@@ -59,13 +59,13 @@ def _frequent_blocks(docs: DataFrame, id_column: str, text_column: str, blocks:
     )
     counts = cut_lineage(counts)
     total = counts.agg(F.sum("n")).first()[0] or 0
-    firsts = counts.where((F.col("n") > 1) & (F.col("n") * FREQUENT_SHARE >= total)).select("first.*").distinct()
+    firsts = counts.where((F.col("n") > 1) & (F.col("n") * FREQUENT_SHARE >= total)).select("code", "first.*")
     holders = F.broadcast(firsts.select(F.col("doc").alias("holder")).distinct())
     held = docs.join(holders, F.col(id_column).eqNullSafe(F.col("holder")), "left_semi")
-    wanted = firsts.select(F.col("doc").alias("holder"), F.col("at").alias("place"))
-    found = _blocks(held, id_column, text_column, block_bytes).join(
-        F.broadcast(wanted), F.col("doc").eqNullSafe(F.col("holder")) & (F.col("at") == F.col("place")), "left_semi"
-    )
+    wanted = firsts.select(F.col("doc").alias("holder"), F.col("at").alias("place"), F.col("code").alias("frequent"))
+    # rows that share an id, or have none, hold other blocks at the same place
+    same = F.col("doc").eqNullSafe(F.col("holder")) & (F.col("at") == F.col("place")) & (F.xxhash64("block") == F.col("frequent"))
+    found = _blocks(held, id_column, text_column, block_bytes).join(F.broadcast(wanted), same, "left_semi")
     distinct = found.groupBy("block").agg(F.lit(1).alias("one"))
     order = F.row_number().over(Window.partitionBy("one").orderBy("block")).cast("long")
     return distinct.select("block", (-order).alias("frequent_name"))

@@ -57,6 +57,13 @@ def test_exact_duplicates_equal_grouping(spark, texts, block_bytes):
         assert got[i].text_sha256 == hashlib.sha256(t.encode()).hexdigest()
 
 
+def test_only_frequent_blocks_are_named_apart_without_ids(spark):
+    docs = [(None, f"text {i}") for i in range(1500)] + [(7, f"other {i}") for i in range(1500)] + [(None, "frequent")] * 20 + [(7, "often")] * 20
+    names = exact_duplicates.text_names(spark.createDataFrame(docs, "doc_id int, text string"))
+    assert names.count() == len(docs) and names.select("level", "name").distinct().count() == 3002
+    assert names.where("name < 0").count() == 40
+
+
 def test_one_of_repeated_rows_stays(spark):
     docs = spark.createDataFrame([(1, "same text"), (1, "same text"), (None, "same text"), (None, "other")], "doc_id bigint, text string")
     got = exact_duplicates.exact_duplicates(docs)
