@@ -6,6 +6,8 @@ seen as overlapping windows of ``2u`` n-grams, so that an item always lies
 whole in a window of similar size and MinHash can find it however long the
 document is. An item and a window with a common MinHash value make a candidate,
 which counts only if enough of the item's n-grams truly occur in the document.
+Items with too few different n-grams for their windows are looked up by each of
+their n-grams instead.
 
 Documents are read where they lie and never shuffled. Items are sent to all
 tasks in blocks of bounded size; a larger benchmark takes more passes.
@@ -46,7 +48,7 @@ def word_runs(text: str | None) -> set[str]:
 
 
 class ItemIndex:
-    """MinHash values of a block of items, by size class."""
+    """MinHash values of a block of items, by size class, and the n-grams of items that have few."""
 
     def __init__(self, items: pa.Table, minhashes: int) -> None:
         text = items["text"].combine_chunks()
@@ -55,13 +57,20 @@ class ItemIndex:
         self.runs = [word_runs(t) for t in items["text"].to_pylist()]
         self.multipliers = (mix(np.arange(1, minhashes + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
         found: dict[tuple[int, int], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        few: dict[int, list[int]] = defaultdict(list)
         hashes, bounds = shingle_hashes(text, WORDS) if len(items) else (np.empty(0, np.uint64), np.zeros(1, int))
         hashes = (hashes >> np.uint64(32)).astype(np.uint32)
         for i, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:])):
             if stop > start:
                 level = max(0, math.ceil(math.log2((stop - start) / SMALLEST_CLASS)))
+                different = np.unique(hashes[start:stop])
+                if 4 * len(different) < 2 * SMALLEST_CLASS << level:
+                    for value in different.tolist():
+                        few[value].append(i)
+                    continue
                 for k, m in enumerate(self.multipliers):
                     found[level, k][int((hashes[start:stop] * m).min())].append(i)
+        self.few, self.few_values = dict(few), np.array(sorted(few), np.uint32)
         self.values = {key: dict(by_value) for key, by_value in found.items()}
         self.seen = {}
         for key, by_value in self.values.items():
@@ -70,11 +79,18 @@ class ItemIndex:
         self.levels = max((level for level, _ in self.values), default=-1) + 1
 
     def candidates(self, column: pa.Array) -> set[tuple[int, int]]:
-        """Pairs of a text's position and an item's that share a MinHash value in some window."""
+        """Pairs of a text's position and an item's that share a MinHash value in some window, or an n-gram of an item with few."""
         hashes, bounds = shingle_hashes(column, WORDS)
-        if not len(hashes) or not self.levels:
-            return set()
+        found: set[tuple[int, int]] = set()
+        if not len(hashes):
+            return found
         hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+        if self.few:
+            places = np.flatnonzero(np.isin(hashes, self.few_values))
+            for at, owner in zip(places, np.searchsorted(bounds, places, side="right") - 1):
+                found.update((int(owner), item) for item in self.few[int(hashes[at])])
+        if not self.levels:
+            return found
         counts, starts, owners = np.diff(bounds), [], []
         width = SMALLEST_CLASS
         for _ in range(self.levels):
@@ -85,7 +101,6 @@ class ItemIndex:
             starts.append(begin + width * (np.arange(len(owner)) - (ends - counts)[owner]))
             owners.append(owner)
             before, width = counts, 2
-        found = set()
         for k, m in enumerate(self.multipliers):
             least = hashes * m
             for level in range(self.levels):

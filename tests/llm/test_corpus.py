@@ -109,6 +109,14 @@ def test_contamination_equals_brute_force(spark, texts):
     assert decontaminate.contaminated(table(spark, docs), table_.limit(0)).count() == 0
 
 
+def test_short_items_are_found_in_long_documents(spark):
+    """Made-up items of five to seven words, and one that repeats few words, each once in a long text."""
+    items = [prose(1000 + i, 5 + i % 3) for i in range(300)] + ["ha ho " * 20]
+    docs = [f"{prose(i, 60)} {item} {prose(5000 + i, 60)}" for i, item in enumerate(items)]
+    found = decontaminate.contaminated(table(spark, docs), table(spark, items), item_id_column="doc_id")
+    assert {(i, i) for i in range(len(items))} <= {(r.doc_id, r.item_id) for r in found.collect()}
+
+
 @pytest.fixture(scope="module")
 def encoder():
     with open(jobs.vocabulary_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
