@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables: each takes (spark, folder) and returns a DataFrame.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as
-Parquet. Vocabulary files are read from the folder in the environment variable
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and
+``embeddings`` as Parquet. Vocabulary files are read from the folder in the environment variable
 TOKENIZER_DIR.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import boilerplate, bpe, decontaminate, exact_duplicates, language, near_duplicates, quality, token_counts, toxicity
+from . import boilerplate, bpe, clusters, decontaminate, exact_duplicates, infilling, language, near_duplicates, packing, quality, token_counts, toxicity
 from .frames import in_fold
 
 POSITIVE_FROM = 0.3
@@ -89,3 +89,22 @@ def document_token_counts(spark: SparkSession, folder: str, model: str | None =
 def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stands for its text."""
     return exact_duplicates.exact_duplicates(table(spark, folder, "documents"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and digest of every document's fill-in-the-middle text, and of the text rebuilt from it."""
+    changed = infilling.fill_in_middle(table(spark, folder, "documents"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(infilling.restored(), 256).alias("restored_sha256")]
+    return changed.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with its distance from the centroid."""
+    return clusters.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Place of every piece of a document in training sequences of 4096 tokens."""
+    pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer or vocabulary_file("word_bpe_49k.json"))
+    sized = pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(sized)
