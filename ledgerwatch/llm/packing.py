@@ -40,8 +40,11 @@ GAIN = 1e-3
 #: Splits a lower-cased word into the parts that are encoded one by one.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 _SPLIT = regex.compile(SPLIT_PATTERN).findall
-#: Printable ASCII; special tokens begin with the one character left out.
-_PLAIN = re.compile("[!-;=-~]+").fullmatch
+#: Latin letters and signs, which Unicode normalisation leaves as they are; special tokens begin with the one left out.
+_PLAIN = re.compile("[!-;=-~\x80-\u024f]+").fullmatch
+#: Characters that stand for bytes in the tokenizer: visible ones for themselves, those after U+00FF for the others.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)).difference(_VISIBLE)))}
 #: Stands between words that are encoded together.
 _BETWEEN = "\x01"
 _PROBE = "It's  TWO\u3000cafés, n\u0303 <ÖL>\n42.5% (well-\tknown)"
@@ -62,7 +65,9 @@ class WordwiseTokenizer:
         self.separable = len(self.between) == 4 and self._by_words([_PROBE]) == [self.whole(_PROBE)]
 
     def _learn_parts(self, parts: list[str]) -> Iterator[bytes]:
-        return (bpe.pack([t.id for t in self.tokenizer.model.tokenize(x)]) for x in parts)
+        tokens = self.tokenizer.model.tokenize
+        signs = (x if x.isascii() else x.encode().decode("latin-1").translate(_BYTE_SIGNS) for x in parts)
+        return (bpe.pack([t.id for t in tokens(x)]) for x in signs)
 
     def _learn(self, words: list[str]) -> list[bytes]:
         """Packed ids of each word. All but plain words are encoded as one text and told apart by a mark between them."""
@@ -82,7 +87,8 @@ class WordwiseTokenizer:
         return bpe.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _by_words(self, texts: list[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
+        lowered = (t if "<" in t else t.encode().lower().decode() for t in texts)
+        words = [t.replace("\n", " ").split(" ") for t in lowered]
         known = self.words.values(set().union(*words))
         return [b"".join(map(known.__getitem__, w)) for w in words]
 

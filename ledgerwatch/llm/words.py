@@ -25,7 +25,7 @@ class WordMemory:
         if len(self.newer) >= self.most:
             self.older, self.newer = self.newer, {}
         missing = words.difference(self.newer)
-        again = missing.intersection(self.older)
+        again = missing.intersection(self.older) if self.older else set()
         self.newer.update(zip(again, map(self.older.__getitem__, again)))
         new = list(missing.difference(again))
         self.newer.update(zip(new, self.learn(new)))

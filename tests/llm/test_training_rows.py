@@ -148,7 +148,7 @@ def test_pieces_join_to_the_ids_of_the_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = jobs.vocabulary_file("word_bpe_49k.json")
     library = tokenizers.Tokenizer.from_file(path)
-    texts = [*ODD, prose(2, 5000), "It's\x01 <|endoftext|>é  ΑΣ ΣΑΣ.\tÉ　x", "Å <|ENDOFTEXT|>\x1c\x85ok!!'S", "don't\nSTOP 1234"]
+    texts = [*ODD, prose(2, 5000), "It's\x01 <|endoftext|>é  ΑΣ ΣΑΣ.\tÉ　x", "Å <|ENDOFTEXT|>\x1c\x85ok!!'S", "don't\nSTOP 1234", "İÞẞ Kß\xa0x\xad½ ǅ ÀÉ\x7f a\u0301É!É", "".join(map(chr, range(1, 0x300)))]
     found = {}
     for r in packing.token_pieces(table(spark, texts), path, length=100).collect():
         found.setdefault(r.doc_id, []).append((r.start, r.ids, r.doc_tokens))
