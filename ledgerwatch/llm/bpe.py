@@ -25,12 +25,15 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .bpe_batches import PieceEncoder
 from .frames import whole_text
 from .hashing import row_slices
+from .words import WordMemory
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 200_000
+#: Words, and pieces, after which the oldest are forgotten.
+REMEMBERED = 120_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -198,7 +201,7 @@ class PrefixEncoding:
 
 
 class TextEncoder:
-    """Encodes texts by way of their words, whose ids it remembers until there are too many.
+    """Encodes texts by way of their words and the pieces of these, remembering the ids of both.
 
     No piece reaches from a word over the space after it. Unless a space follows
     other white space, words can be encoded one by one; the keys are words, each
@@ -208,37 +211,32 @@ class TextEncoder:
     _LOOSE = re.compile(r"\s ")
 
     def __init__(self, encoder: BytePairEncoder, pattern: str) -> None:
-        self.encoder, self.pieces = encoder, regex.compile(pattern).findall
-        self.by_words = pattern == SPLIT_PATTERN
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in the order of their pieces, so that each starts from the one before it."""
-        split = [(w, [p.encode() for p in self.pieces(w)]) for w in words]
-        ranks, running = self.encoder.ranks, PrefixEncoding(self.encoder)
-        found = {}
-        for piece in sorted({p for _, pieces in split for p in pieces}):
-            if piece in ranks:
-                found[piece] = pack([ranks[piece]])
-            else:
-                running.become(piece)
-                found[piece] = pack(running.ids())
-        for word, pieces in split:
-            self.known[word] = b"".join([found[p] for p in pieces])
+        self.encoder, self.split = encoder, regex.compile(pattern).findall
+        self.by_words, self.batches = pattern == SPLIT_PATTERN, PieceEncoder(encoder)
+        self.pieces, self.words = WordMemory(self._encode_pieces, REMEMBERED), WordMemory(self._join_pieces, REMEMBERED)
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        ranks, data = self.encoder.ranks, [p.encode() for p in pieces]
+        short = [x for x in data if x not in ranks and len(x) <= self.batches.LONGEST]
+        found = dict(zip(short, self.batches.encode(short)))
+        return (found[x] if x in found else pack(self.encoder.encode(x)) for x in data)
+
+    def _join_pieces(self, words: list[str]) -> list[bytes]:
+        split = [self.split(w) for w in words]
+        known = self.pieces.values(set().union(*split))
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
-        if len(self.known) >= CACHED_WORDS:
-            self.known = {}
         parts = []
         for text in texts:
             if not self.by_words or self._LOOSE.search(text):
-                parts.append(self.pieces(text))
+                parts.append(self.split(text))
             else:
                 first, *words = text.split(" ")
                 parts.append([first, *[" " + w for w in words]])
-        self._learn(list(set().union(*parts).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        known = self.words.values(set().union(*parts))
+        return [b"".join(map(known.__getitem__, p)) for p in parts]
 
 
 def decode(ids, token_bytes: dict[int, bytes]) -> bytes:

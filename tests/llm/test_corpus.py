@@ -13,7 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm import boilerplate, bpe, decontaminate, exact_duplicates, jobs, language, near_duplicates, quality, revisits, token_counts, toxicity
+from ledgerwatch.llm.bpe_batches import PieceEncoder
 from ledgerwatch.llm.components import components
+from ledgerwatch.llm.words import WordMemory
 
 SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sa", "vor", "ne", "qui", "da"]
 ODD = [None, "", "   ", "one", "one two", "\n\t\n", "Ünïcödé ﬁ ①   x", "word " * 4000, "x" * 50_000, "a  b \n c", "7 8 9!"]
@@ -130,6 +132,9 @@ def test_pieces_encode_as_plain_merging_does(encoder):
         want = [encoder.ranks[piece]] if piece in encoder.ranks else [encoder.ranks[p] for p in bpe.merge(piece, encoder.ranks)]
         assert encoder.encode(piece) == want
         assert bpe.decode(want, encoder.token_bytes) == piece
+    together = PieceEncoder(encoder).encode(pieces)
+    assert [list(bpe.unpack(x)) for x in together] == [encoder.encode(p) if p not in encoder.ranks else [encoder.ranks[q] for q in bpe.merge(p, encoder.ranks)] for p in pieces]
+    assert PieceEncoder(encoder).encode([]) == []
 
 
 def test_edits_give_the_encoding_of_the_new_text(encoder):
@@ -301,3 +306,17 @@ def test_empty_tables(spark):
         revisits.resolve_revisits(spark.createDataFrame([], "record_id int, url string, captured_at timestamp, status int, headers map<string,string>")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_words_that_stay_in_use_are_remembered():
+    asked = []
+
+    def learn(words):
+        asked.extend(words)
+        return map(len, words)
+
+    memory = WordMemory(learn, most=3)
+    for word in ["a", "bb", "ccc", "dddd", "eeeee", "ffffff"]:
+        found = memory.values({"often", word})
+        assert (found["often"], found[word]) == (5, len(word))
+    assert asked.count("often") == 1 and len(memory.newer) + len(memory.older) <= 8
