@@ -8,7 +8,7 @@ language with the lowest cross-entropy a character. It is rejected if that is
 higher than nearly all training texts of the language reach at that length,
 each measured with models of the other half of the texts, as a new text would be.
 
-All 4-grams of the training texts are kept. Models that are too large for one
+All 4-grams of the texts that the models are fitted on are kept. Models that are too large for one
 worker are cut into parts by the two middle letters of the 4-grams: contexts and
 shorter n-grams that a 4-gram falls back to share them. Workers then hold one
 part at a time and add up what each part gives for a text.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,11 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import cut_lineage, whole_text
-from .hashing import mix
+from .hashing import mix, row_slices
 
 ORDER = 4
 SPACE = 32
-SLICE_CHARS = 1 << 19
+SLICE_CHARS = 1 << 17
+#: Most texts of a language that its model is fitted on, about; languages with fewer keep all.
+FIT_TEXTS = 100_000
 #: Numbers in one part of the models; a 4-gram has one for each language and about four more.
 PART_NUMBERS = 12_000_000
 #: Ranks of percentiles are right to one part in so many.
@@ -80,13 +82,14 @@ def middle(gram: np.ndarray) -> np.ndarray:
     return ((gram >> np.uint64(16) & letter) << np.uint64(16)) | (gram >> np.uint64(32) & letter)
 
 
-def _pieces(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pieces(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """4-grams of several texts at a time, with the position of the text of each."""
     held, owners, size = [], [], 0
     for i, text in enumerate(texts):
-        found = grams(characters(text or ""))
-        for start in range(0, len(found), SLICE_CHARS):
-            held.append(found[start : start + SLICE_CHARS])
+        letters = characters(text or "")
+        for start in range(0, max(0, len(letters) - 1), SLICE_CHARS):
+            before = min(start, ORDER - 2)
+            held.append(grams(letters[start - before : start + SLICE_CHARS + 1])[before:])
             owners.append(np.full(len(held[-1]), i))
             size += len(held[-1])
             if size >= SLICE_CHARS:
@@ -240,7 +243,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             groups.setdefault((language, code & 1), []).append(i)
         for (language, half), rows in groups.items():
             kept, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-            for gram, _ in _pieces(batch["text"].take(pa.array(rows)).to_pylist()):
+            for gram, _ in _pieces(batch["text"][i].as_py() for i in rows):
                 new, n = np.unique(gram, return_counts=True)
                 kept, place = np.unique(np.concatenate([kept, new]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, n])).astype(np.int64)
@@ -281,16 +284,22 @@ def _fit(counted: DataFrame, part_numbers: int) -> LanguageIdentifier:
     return LanguageIdentifier(languages, sent)
 
 
-def train_language_models(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", part_numbers: int = PART_NUMBERS, rejected_share: float = 0.0005) -> LanguageIdentifier:
-    """Fit a model for each language on all rows that have one.
+def _fitted_rows(rows: DataFrame, fit_texts: int) -> DataFrame:
+    """All rows of languages with up to ``fit_texts``, and about as many, drawn evenly, of each larger one."""
+    large = rows.groupBy("lang").agg(F.count("*").alias("n")).where(F.col("n") > fit_texts)
+    return rows.join(large, "lang", "left").where(F.rand(1) * F.coalesce("n", F.lit(0)) < fit_texts).drop("n")
 
-    All 4-grams of all texts count. ``part_numbers`` bounds the memory that the
+
+def train_language_models(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", fit_texts: int = FIT_TEXTS, part_numbers: int = PART_NUMBERS, rejected_share: float = 0.0005) -> LanguageIdentifier:
+    """Fit a model for each language on rows that have one, at most about ``fit_texts`` of each.
+
+    All 4-grams of these texts count. ``part_numbers`` bounds the memory that the
     models take at a time and doesn't change results. The limit for rejection is
     set so that about ``rejected_share`` of a language's different training texts
     would lie over it, with as much again added to it.
     """
     rows = docs.select(whole_text(text_column).alias("text"), F.col(lang_column).alias("lang")).where("lang is not null")
-    rows = rows.withColumn("code", F.xxhash64("text"))
+    rows = _fitted_rows(rows, fit_texts).withColumn("code", F.xxhash64("text"))
     counted = rows.mapInArrow(_count, "lang string, half bigint, gram bigint, n bigint").groupBy("lang", "gram")
     counted = cut_lineage(counted.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("half")).alias("odd")))
     models = _fit(counted, part_numbers)
@@ -307,10 +316,12 @@ def train_language_models(docs: DataFrame, text_column: str = "text", lang_colum
                 place = {language: i for i, language in enumerate(other.languages)}
                 own = np.array([place.get(language, -1) for language in batch["lang"].to_pylist()], np.int64)
                 kept = np.flatnonzero((halves == half) & (own >= 0))
-                part = batch.take(pa.array(kept))
-                entropy, lengths = other.measure(part["text"].to_pylist())
-                found = pa.array(entropy[np.arange(len(kept)), own[kept]], pa.float64()) if len(kept) else pa.array([], pa.float64())
-                yield pa.RecordBatch.from_arrays([part["lang"], part["code"], found, pa.array(lengths)], ["lang", "code", "entropy", "length"])
+                part, own = batch.take(pa.array(kept)), own[kept]
+                for start, stop in row_slices(part["text"]):
+                    rows = part.slice(start, stop - start)
+                    entropy, lengths = other.measure(rows["text"].to_pylist())
+                    found = pa.array(entropy[np.arange(len(rows)), own[start:stop]])
+                    yield pa.RecordBatch.from_arrays([rows["lang"], rows["code"], found, pa.array(lengths)], ["lang", "code", "entropy", "length"])
 
     measured = rows.mapInArrow(measure, "lang string, code bigint, entropy double, length bigint").where("length > 0")
     # copies of a text count once
@@ -326,24 +337,38 @@ def train_language_models(docs: DataFrame, text_column: str = "text", lang_colum
     return models
 
 
-def identify_languages(docs: DataFrame, models: LanguageIdentifier, id_column: str = "doc_id", text_column: str = "text", keep: dict[str, Column] | None = None, with_text: bool = False) -> DataFrame:
-    """One row per document: the id, lang_pred, score and rejected, and the columns in ``keep``.
+def _predict_slices(models: LanguageIdentifier, column: pa.Array) -> Iterator[dict[str, np.ndarray]]:
+    for start, stop in row_slices(column):
+        yield models.predict(column.slice(start, stop - start).to_pylist())
 
-    ``with_text`` also returns the text, which then passes through Python only once.
+
+def identify_languages(docs: DataFrame, models: LanguageIdentifier, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document: the id, lang_pred, score and rejected.
 
     Null texts and texts without letters get ``und`` with a score of 0 and are
-    rejected. Other columns of ``docs`` are not read.
+    rejected. Of equally likely languages the first by name is taken. Repeated
+    rows give repeated results; other columns of ``docs`` are not read.
     """
-    rows = docs.select(F.col(id_column), *[c.alias(n) for n, c in (keep or {}).items()], F.col(text_column).alias("text to identify"))
-    returned = rows.schema if with_text else rows.schema[:-1]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in returned)
+    id_type = docs.schema[id_column].dataType.simpleString()
+    types = {"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = models.predict(batch["text to identify"].to_pylist())
-            kept = {n: batch[n] for n in batch.schema.names[: None if with_text else -1]}
-            types = {"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}
-            yield pa.RecordBatch.from_pydict(kept | {n: pa.array(v, types[n]) for n, v in found.items()})
+            done = 0
+            for found in _predict_slices(models, batch["text"]):
+                ids = batch["doc"].slice(done, len(found["score"]))
+                done += len(ids)
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(found[n], t) for n, t in types.items())], ["doc", *types])
+
+    rows = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(predict, f"doc {id_type}, lang_pred string, score double, rejected boolean").withColumnRenamed("doc", id_column)
+
+
+def is_rejected(models: LanguageIdentifier, text: Column) -> Column:
+    """True for texts that ``identify_languages`` rejects, as a column to filter by."""
+
+    @F.arrow_udf("boolean")
+    def judge(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(x) for found in _predict_slices(models, texts) for x in found["rejected"]], pa.bool_())
 
-    found = rows.mapInArrow(predict, f"{schema}, lang_pred string, score double, rejected boolean")
-    return found.withColumnRenamed("text to identify", text_column)
+    return judge(text)

@@ -320,3 +320,16 @@ def test_words_that_stay_in_use_are_remembered():
         found = memory.values({"often", word})
         assert (found["often"], found[word]) == (5, len(word))
     assert asked.count("often") == 1 and len(memory.newer) + len(memory.older) <= 8
+
+
+def test_long_texts_are_cut_into_the_same_grams(monkeypatch):
+    text = prose(3, 400)
+    whole = language.grams(language.characters(text))
+    monkeypatch.setattr(language, "SLICE_CHARS", 37)
+    assert [g for gram, _ in language._pieces([None, text, ""]) for g in gram] == list(whole)
+
+
+def test_large_languages_are_fitted_on_part_of_their_texts(spark):
+    docs = spark.createDataFrame([(str(i), "large") for i in range(4000)] + [("x", "small")] * 90, "text string, lang string")
+    kept = {r["lang"]: r["count"] for r in language._fitted_rows(docs, 100).groupBy("lang").count().collect()}
+    assert kept["small"] == 90 and 60 < kept["large"] < 150
