@@ -31,8 +31,7 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that are in none of the languages that the corpus is labelled with."""
     models = language.train_language_models(docs.where(~in_fold("doc_id", 4, 2)))
-    others = {c: F.col(c) for c in docs.columns if c not in ("doc_id", "text")}
-    return language.identify_languages(docs, models, keep=others, with_text=True).where(~F.col("rejected")).select(docs.columns)
+    return docs.where(~language.is_rejected(models, F.col("text")))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
