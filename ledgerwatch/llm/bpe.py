@@ -33,7 +33,7 @@ from .words import WordMemory
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words, and pieces, after which the oldest are forgotten.
-REMEMBERED = 120_000
+REMEMBERED = 80_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -276,36 +276,45 @@ def _share(docs: DataFrame, ranks_path: str) -> str:
     return ranks_path.rstrip("/").rpartition("/")[2]
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def _encoded(batches: Iterator[pa.RecordBatch], file_name: str, pattern: str) -> Iterator[pa.RecordBatch]:
+    encoder = _text_encoder(file_name, pattern)
+    for batch in batches:
+        for start, stop in row_slices(batch["text"]):
+            part = batch.slice(start, stop - start)
+            yield pa.RecordBatch.from_arrays([part["doc"], pa.array(encoder.encode(part["text"].to_pylist()), pa.binary())], ["doc", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], token_bytes: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, stop in row_slices(batch["ids"]):
+            part = batch.slice(start, stop - start)
+            texts = pa.array([decode(unpack(x.as_py()), token_bytes) for x in part["ids"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([part["doc"], part["ids"], texts], ["doc", "ids", "decoded"])
+
+
+def encode_texts(
+    docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text", pattern: str = SPLIT_PATTERN, decoded: bool = False
+) -> DataFrame:
     """(id, ids) of every text, with the ids packed into a binary column by ``pack``.
 
-    Null counts as empty, and an empty text has no ids. Special tokens are not
-    looked for. Repeated rows give repeated results; other columns are not read.
+    With ``decoded`` also the bytes that the ids stand for, as ``decode_texts``
+    gives them. Null counts as empty, and an empty text has no ids. Special
+    tokens are not looked for. Repeated rows give repeated results; other columns
+    are not read.
     """
     name, id_type = _share(docs, ranks_path), docs.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _text_encoder(name, pattern)
-        for batch in batches:
-            for start, stop in row_slices(batch["text"]):
-                part = batch.slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays([part["doc"], pa.array(encoder.encode(part["text"].to_pylist()), pa.binary())], ["doc", "ids"])
+        found = _encoded(batches, name, pattern)
+        return _decoded(found, _text_encoder(name, pattern).encoder.token_bytes) if decoded else found
 
     rows = docs.select(F.col(id_column).alias("doc"), whole_text(text_column).alias("text"))
-    return rows.mapInArrow(run, f"doc {id_type}, ids binary").withColumnRenamed("doc", id_column)
+    return rows.mapInArrow(run, f"doc {id_type}, ids binary{', decoded binary' if decoded else ''}").withColumnRenamed("doc", id_column)
 
 
 def decode_texts(encoded: DataFrame, ranks_path: str, id_column: str = "doc_id") -> DataFrame:
     """``encoded`` with the column ``decoded``: the bytes that the packed ids stand for."""
     name, id_type = _share(encoded, ranks_path), encoded.schema[id_column].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = _token_bytes(name)
-        for batch in batches:
-            for start, stop in row_slices(batch["ids"]):
-                part = batch.slice(start, stop - start)
-                texts = pa.array([decode(unpack(x.as_py()), token_bytes) for x in part["ids"]], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["doc"], part["ids"], texts], ["doc", "ids", "decoded"])
-
     rows = encoded.select(F.col(id_column).alias("doc"), "ids")
-    return rows.mapInArrow(run, f"doc {id_type}, ids binary, decoded binary").withColumnRenamed("doc", id_column)
+    found = rows.mapInArrow(lambda batches: _decoded(batches, _token_bytes(name)), f"doc {id_type}, ids binary, decoded binary")
+    return found.withColumnRenamed("doc", id_column)

@@ -70,8 +70,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     ranks = vocabulary or vocabulary_file("byte_bpe_multi_50k.tiktoken")
-    encoded = bpe.encode_texts(table(spark, folder, "documents"), ranks)
-    return token_digests(bpe.decode_texts(encoded, ranks))
+    return token_digests(bpe.encode_texts(table(spark, folder, "documents"), ranks, decoded=True))
 
 
 def token_digests(decoded: DataFrame) -> DataFrame:

@@ -287,7 +287,8 @@ def _fit(counted: DataFrame, part_numbers: int) -> LanguageIdentifier:
 def _fitted_rows(rows: DataFrame, fit_texts: int) -> DataFrame:
     """All rows of languages with up to ``fit_texts``, and about as many, drawn evenly, of each larger one."""
     large = rows.groupBy("lang").agg(F.count("*").alias("n")).where(F.col("n") > fit_texts)
-    return rows.join(large, "lang", "left").where(F.rand(1) * F.coalesce("n", F.lit(0)) < fit_texts).drop("n")
+    # each of these languages has more rows than the bound, so there can't be many
+    return rows.join(F.broadcast(large), "lang", "left").where(F.rand(1) * F.coalesce("n", F.lit(0)) < fit_texts).drop("n")
 
 
 def train_language_models(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", fit_texts: int = FIT_TEXTS, part_numbers: int = PART_NUMBERS, rejected_share: float = 0.0005) -> LanguageIdentifier:

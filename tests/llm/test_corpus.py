@@ -157,6 +157,8 @@ def test_encoding_equals_the_library(spark, texts):
     for r in bpe.decode_texts(bpe.encode_texts(table(spark, texts), path), path).collect():
         assert list(bpe.unpack(bytes(r.ids))) == own.encode_ordinary(texts[r.doc_id] or "")
         assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
+    apart, at_once = bpe.decode_texts(bpe.encode_texts(table(spark, texts), path), path), bpe.encode_texts(table(spark, texts), path, decoded=True)
+    assert rows(apart, "*") == rows(at_once, "*")
 
 
 def test_token_counts_equal_the_library(spark, texts):

@@ -18,7 +18,7 @@ def folder(spark, scratch):
 
 
 def test_decisions_take_effect(spark, folder):
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", "1.5 as score", "false as rejected", "'x' as lang_pred", "doc_id as ids")
     columns, seen = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
