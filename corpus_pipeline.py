@@ -56,7 +56,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, packed as unsigned 32-bit integers, with a digest of the bytes that they decode to."""
     ranks = jobs.vocabulary_file("byte_bpe_multi_50k.tiktoken")
-    decoded = bpe.decode_texts(bpe.encode_texts(docs, ranks), ranks)
+    decoded = bpe.encode_texts(docs, ranks, decoded=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
