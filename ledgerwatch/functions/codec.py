@@ -6,6 +6,7 @@ whole-stage code generation on the executors.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -39,21 +40,22 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(body_text(value))
 
 
-def _wrapped(text: Column) -> Column:
-    """The body as the only element of an array, followed by a marker. Trailing
-    text or a second value shows as a missing marker or a longer array."""
-    return F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
+#: Names a member that no body can hold, since it is drawn anew in each process.
+END_MARK = f"end_{uuid.uuid4().hex}"
 
 
 def parse_single(text: Column, element_type: str, use: Callable[[Column], Column]) -> Column:
     """``use`` of the one JSON value that ``text`` consists of; null where it is
-    not one value of that type. The text is parsed once, however often ``use``
-    names the value."""
-    schema = f"body array<{element_type}>, end boolean"
-    parsed = F.from_json(_wrapped(text), schema, {"allowSingleQuotes": "false"})
+    not one value of that type, a map or a struct with a text member END_MARK.
+
+    The text is parsed once, however often ``use`` names the value: as the first
+    element of an array whose second holds the mark. Text after the value gives
+    more elements, and text that closes the array keeps the mark out of it."""
+    array = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"end"}}]'))
+    parsed = F.from_json(array, f"array<{element_type}>", {"allowSingleQuotes": "false"})
     found = F.transform(
         F.array(parsed),
-        lambda p: F.when(p["end"] & (F.size(p["body"]) == 1) & F.get(p["body"], F.lit(0)).isNotNull(), use(F.get(p["body"], F.lit(0)))),
+        lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1))[END_MARK] == "end") & F.get(p, F.lit(0)).isNotNull(), use(F.get(p, F.lit(0)))),
     )
     return F.when(F.is_valid_utf8(text), F.get(found, F.lit(0)))
 
@@ -70,8 +72,10 @@ def _member(text: Column, name: str, data_type: T.DataType, member: Column) -> C
     kind = F.schema_of_variant(member)
     if isinstance(data_type, T.DoubleType):
         return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), member.cast("double"))
-    return F.when(kind.isin("STRING", "BIGINT"), member.cast("string")).when(
-        kind.rlike("^(DECIMAL|DOUBLE)"), _number_literal(text, name, member)
+    plain = member.cast("string")
+    # zero may be spelled -0
+    return F.when((kind == "STRING") | ((kind == "BIGINT") & (plain != "0")), plain).when(
+        kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), _number_literal(text, name, member)
     )
 
 
@@ -86,7 +90,7 @@ def decode_body(value: Column) -> Column:
     members = ",".join(f"{f.name}:variant" for f in WIRE_SCHEMA.fields)
     return parse_single(
         text,
-        f"struct<{members}>",
+        f"struct<{members},{END_MARK}:string>",
         lambda body: F.struct(*[_member(text, f.name, f.dataType, body[f.name]).alias(f.name) for f in WIRE_SCHEMA.fields]),
     )
 

@@ -34,6 +34,8 @@ def sink_consistency(expected: DataFrame, sinks: Mapping[str, DataFrame], key: s
         F.count_if(~exp & (copies > 0)).alias("unexpected"),
     )
     order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("sink"))
+    # a sink without rows has its line too, also where none are expected
+    stats = expected.sparkSession.createDataFrame([(n,) for n in names], "sink string").join(stats, "sink", "left").fillna(0)
     return stats.orderBy(order).select("sink", "rows", "expected", "missing", "duplicated", "unexpected")
 
 

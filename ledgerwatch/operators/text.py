@@ -7,10 +7,12 @@ Key extraction is built-in JSON functions only.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,22 @@ def normalize_name(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else _normalize_name(t))
 
 
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def _shared_name(text: str) -> str:
+    plain = re.sub(f"[{WHITE_SPACE}]+", " ", unicodedata.normalize("NFC", text))
+    return plain.strip(" ").lower()
+
+
+@F.arrow_udf(T.StringType())
+def shared_name(texts: pa.Array) -> pa.Array:
+    """What spellings of one name have in common: Unicode NFC, lower case, and
+    single spaces within but not around it. Works on a batch's distinct texts."""
+    coded = texts.dictionary_encode()
+    return pa.array([_shared_name(t) for t in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
+
+
 def merchant_text_variants(valid: DataFrame) -> DataFrame:
     """Normalized merchant names with two or more distinct raw spellings."""
     raw = valid.where(F.col("merchant").isNotNull()).groupBy("merchant").agg(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.rules import STANDARD, RuleSet
 from ledgerwatch.operators import archive as arc
 from ledgerwatch.operators import shapes
+from ledgerwatch.operators.analytics import AnalyticsTables
 from ledgerwatch.operators.audit import sink_consistency
 from ledgerwatch.plans import batch
 from ledgerwatch.plans.streams import run_full_job
@@ -67,6 +68,13 @@ def transaction_history_build(spark: SparkSession, folder: str) -> DataFrame:
     return history.limit(0) if published is None else published.select(*history.columns)
 
 
+def analytics_tables_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the linked dashboard tables; returns transactions with the names that they refer to."""
+    tables = AnalyticsTables(work_dir(spark, "analytics_tables"))
+    tables.build(batch.scored_rows(spark, folder))
+    return tables.resolved(spark)
+
+
 def restate_warehouse_days(
     spark: SparkSession,
     warehouse: PublishedTable,
@@ -108,8 +116,8 @@ def sink_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
         expected,
         {
             "processed_zone": job.read_zone(spark, "processed").select("msg_id"),
-            "operational": job.operational.read(spark).select("msg_id"),
-            "warehouse": job.warehouse.read(spark).select("msg_id"),
+            "operational": job.read_delivered(spark, "operational").select("msg_id"),
+            "warehouse": job.read_delivered(spark, "warehouse").select("msg_id"),
         },
     )
 

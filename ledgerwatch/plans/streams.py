@@ -97,14 +97,14 @@ def _fanout_only(spark: SparkSession, folder: str, name: str, operational: bool,
 
 def batch_fanout_sink(spark: SparkSession, folder: str) -> DataFrame:
     job = _fanout_only(spark, folder, "batch_fanout_sink", True, True)
-    return job.warehouse.read(spark).select(*WAREHOUSE_TABLE_COLUMNS)
+    return job.read_delivered(spark, "warehouse").select(*WAREHOUSE_TABLE_COLUMNS)
 
 
 def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     """The operational append; a Parquet endpoint stands in for the JDBC
     table here (``Endpoint.jdbc`` selects the database in production)."""
     job = _fanout_only(spark, folder, "jdbc_append", True, False)
-    return job.operational.read(spark).select(*OPERATIONAL_COLUMNS)
+    return job.read_delivered(spark, "operational").select(*OPERATIONAL_COLUMNS)
 
 
 def operational_table_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +117,7 @@ def operational_table_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_append(spark: SparkSession, folder: str) -> DataFrame:
     job = _fanout_only(spark, folder, "warehouse_append", False, True)
-    return job.warehouse.read(spark).select(*WAREHOUSE_TABLE_COLUMNS)
+    return job.read_delivered(spark, "warehouse").select(*WAREHOUSE_TABLE_COLUMNS)
 
 
 def batch_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,9 +189,8 @@ def lake_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build the processed zone, then load it incrementally twice: the second
     run finds nothing new and adds nothing."""
     source, root = _setup(spark, folder, "lake_to_warehouse")
-    job = _job(source, root)
+    job = _job(source, root, warehouse=Endpoint.files(f"{root}/warehouse"))
     job.run(spark, outputs=("processed",))
-    warehouse = Endpoint.files(f"{root}/warehouse")
     for _ in range(2):
-        await_all([load_processed_zone(spark, job.zone("processed"), warehouse, f"{root}/checkpoints/load")])
-    return warehouse.read(spark).select(*WAREHOUSE_TABLE_COLUMNS)
+        await_all([load_processed_zone(spark, job.zone("processed"), job.warehouse, f"{root}/checkpoints/load")])
+    return job.read_delivered(spark, "warehouse").select(*WAREHOUSE_TABLE_COLUMNS)

@@ -11,6 +11,7 @@ readers of a day range prune the others.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from ledgerwatch.sinks.exactly_once import BatchKeyedAppend, stream_identity
 from ledgerwatch.sources.topic import TopicSource
 from ledgerwatch.streaming.fanout import BatchFanout
 
+log = logging.getLogger(__name__)
+
 RAW_COLUMNS = ("msg_id", *TRANSACTION_COLUMNS, "payload")
 INVALID_COLUMNS = ("msg_id", *TRANSACTION_COLUMNS, "payload", "reject_reasons")
 
@@ -119,6 +122,15 @@ class TransactionStreamJob:
         rows = {"raw": raw_rows, "invalid": invalid_rows}.get(name, lambda r: processed_rows(r, self.rules))(records)
         return spark.read.schema(rows.schema).parquet(self.zone(name))
 
+    def read_delivered(self, spark: SparkSession, target: str) -> DataFrame:
+        """What the ``operational`` or ``warehouse`` target holds; no rows where none has been delivered."""
+        rows = getattr(self, target).read_if_exists(spark)
+        if rows is not None:
+            return rows
+        scored = tx.scored(tx.decode(self.source.read_stream(spark)), self.rules)
+        shape = {"operational": shapes.operational_projection, "warehouse": lambda r: shapes.warehouse_conform(shapes.warehouse_projection(r))}
+        return spark.createDataFrame([], shape[target](scored).schema)
+
     def start(self, spark: SparkSession, outputs=("raw", "invalid", "processed", "fanout")) -> dict[str, StreamingQuery]:
         use_utc(spark)
         queries: dict[str, StreamingQuery] = {}
@@ -164,23 +176,37 @@ class TransactionStreamJob:
         return queries
 
     def run(self, spark: SparkSession, outputs=("raw", "invalid", "processed", "fanout")) -> dict[str, StreamingQuery]:
-        """Start, then block until every query has stopped (with the default
-        ``availableNow`` trigger: once all available input is processed).
-        The first failure is re-raised after the other queries are stopped."""
+        """Start all queries and watch over them as one job.
+
+        With the default ``availableNow`` trigger the job ends once all available
+        input is processed. With an interval it goes on until one query ends.
+        Whenever a query fails, the others are stopped and its error is raised."""
         queries = self.start(spark, outputs)
-        await_all(queries.values())
+        for output, query in queries.items():
+            log.info("%s: query %s, run %s", output, query.name, query.runId)
+        await_all(queries.values(), endless=self.trigger not in (None, "availableNow", "once"))
         return queries
 
 
-def await_all(queries, seconds: float = 0.5) -> None:
-    """Wait until every query has ended; when one fails, stop the others and raise its error."""
+def stop_all(queries) -> None:
+    for q in queries:
+        if q.isActive:
+            q.stop()
+
+
+def await_all(queries, seconds: float = 0.5, endless: bool = False) -> None:
+    """Wait until every query has ended; when one fails, stop the others and raise its error.
+
+    ``endless`` queries aren't meant to end: as soon as any does, with or without
+    an error, the others are stopped. Interrupting the wait stops all.
+    """
     queries = list(queries)
     running = list(queries)
     try:
         while running:
-            running = [q for q in running if not q.awaitTermination(seconds)]
-    except Exception:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-        raise
+            ended = [q for q in running if q.awaitTermination(seconds / len(running))]
+            if ended and endless:
+                break
+            running = [q for q in running if q not in ended]
+    finally:
+        stop_all(queries)

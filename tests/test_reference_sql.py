@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from ledgerwatch.operators import archive, audit, cases, dedup, movements, offsets, quality, reports, shapes, text, tiers, transactions
+from ledgerwatch.operators import analytics, archive, audit, cases, dedup, movements, offsets, quality, reports, shapes, text, tiers, transactions
 from ledgerwatch.plans import batch, lake, streams
 from ledgerwatch.streaming import reports as stream_reports
 
@@ -81,6 +81,7 @@ WRITING = {
     "daily_counts_stream": (streams.daily_counts_stream, stream_reports.DAILY_COUNTS_SQL),
     "invalid_rate_stream": (streams.invalid_rate_stream, stream_reports.INVALID_RATE_SQL),
     "sink_consistency_audit": (lake.sink_consistency_audit, audit.SINK_AUDIT_SQL),
+    "analytics_tables_build": (lake.analytics_tables_build, analytics.ANALYTICS_TABLES_SQL),
     "raw_replay": (lake.raw_replay, archive.RAW_REPLAY_SQL),
     "raw_zone_compaction": (lake.raw_zone_compaction, archive.RAW_ZONE_COMPACTION_SQL),
     "transaction_history_build": (lake.transaction_history_build, archive.TRANSACTION_HISTORY_SQL),

@@ -27,7 +27,7 @@ def test_single_quoted_body_is_not_json(spark):
     assert [r.merchant for r in got] == [None, "shop"]
 
 
-@pytest.mark.parametrize("text", ['{"merchant": "a"} junk', '{"merchant": "a"}{"merchant": "b"}', '{"merchant": "a"}, {"merchant": "b"}', '{"merchant": "a"}] junk', '[{"merchant": "a"}]', '{"merchant": "a"'])
+@pytest.mark.parametrize("text", ['{"merchant": "a"} junk', '{"merchant": "a"}{"merchant": "b"}', '{"merchant": "a"}, {"merchant": "b"}', '{"merchant": "a"}] junk', '[{"merchant": "a"}]', '{"merchant":"a"}],"end":true,"body":[{"merchant":"b"}', '{"merchant":"a"},{"end":"end"}]', '{"merchant": "a"'])
 def test_only_a_single_object_is_a_body(spark, text):
     rows = records(spark, [raw_body(text)])
     assert tx.decode_wire(rows, keep=()).first() == (None,) * 7
@@ -41,7 +41,7 @@ def test_values_of_the_wrong_kind_are_null(spark):
 
 
 def test_numbers_in_text_fields_keep_their_spelling(spark):
-    numbers = ["1234", "12.70", "1e3", "-0.50", "12345678901234567890123", "NaN"]
+    numbers = ["1234", "-0", "0", "12.70", "1e3", "-0.50", "12345678901234567890123", "NaN"]
     bodies = [f'{{"memo": {{"merchant": 7.0}}, "merchant": {n}, "amount": {n}}}' for n in numbers]
     got = tx.decode_wire(records(spark, [raw_body(b) for b in bodies])).orderBy("msg_id").collect()
     assert [r.merchant for r in got] == numbers
