@@ -16,6 +16,7 @@ from ledgerwatch.operators import archive as arc
 from ledgerwatch.operators import shapes
 from ledgerwatch.operators.analytics import AnalyticsTables
 from ledgerwatch.operators.audit import sink_consistency
+from ledgerwatch.operators.summaries import activity_by_period, daily_summaries
 from ledgerwatch.plans import batch
 from ledgerwatch.plans.streams import run_full_job
 from ledgerwatch.streaming.job import TransactionStreamJob
@@ -75,6 +76,26 @@ def analytics_tables_build(spark: SparkSession, folder: str) -> DataFrame:
     return tables.resolved(spark)
 
 
+def refresh_summaries(spark: SparkSession, table: PublishedTable, scored: DataFrame) -> int:
+    """Replace the summaries of the days in ``scored``, which holds all rows of
+    these days; other days keep theirs."""
+    summaries = daily_summaries(scored).persist()
+    try:
+        return table.replace_days(spark, summaries, [r["event_date"] for r in summaries.select("event_date").collect()])
+    finally:
+        summaries.unpersist()
+
+
+def period_activity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Store daily summaries, then answer for each month and week from them alone."""
+    use_utc(spark)
+    table = PublishedTable(work_dir(spark, "daily_summaries"))
+    scored = batch.scored_rows(spark, folder)
+    refresh_summaries(spark, table, scored)
+    stored = table.read(spark)
+    return activity_by_period(daily_summaries(scored).limit(0) if stored is None else stored)
+
+
 def restate_warehouse_days(
     spark: SparkSession,
     warehouse: PublishedTable,
