@@ -1,7 +1,7 @@
 """Duplicates: producer resends, shared transaction ids and archive repeats.
 
-Message bodies are compared through their SHA-256 digest, so only 32 bytes
-per row are shuffled however long a body is. Keeping the first copy of each
+Message bodies are compared through their SHA-256 digest, so no body is
+shuffled, however long it is; the decoded columns are. Keeping the first copy of each
 body is an aggregate (``min`` of a struct led by ``msg_id``), which combines
 partially on the map side, so a body resent millions of times never lands
 in one task as millions of rows.

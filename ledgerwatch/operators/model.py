@@ -78,13 +78,14 @@ def train(valid: DataFrame, cases: DataFrame, reg_param: float = 0.001) -> Pipel
 
 def cross_validated_auc(valid: DataFrame, cases: DataFrame, folds: int = 5, reg_param: float = 0.001) -> list[float]:
     """Area under ROC of each of ``folds`` models, each fitted without one
-    hash fold of labeled ids and evaluated on that fold only."""
-    rows = labeled_features(valid, cases).withColumn("fold", _bucket(F.col("match_id"), folds))
+    hash fold of labeled ids and evaluated on that fold only. Held-out rows take no part."""
+    rows = labeled_features(valid, cases).where(~F.col("held_out")).withColumn("fold", F.pmod(F.xxhash64("match_id"), F.lit(folds))).persist()
     evaluator = BinaryClassificationEvaluator(labelCol="label")
     aucs = []
     for k in range(folds):
         fitted = _fit(rows.where(F.col("fold") != k), reg_param)
         aucs.append(evaluator.evaluate(fitted.transform(rows.where(F.col("fold") == k))))
+    rows.unpersist()
     return aucs
 
 
@@ -95,9 +96,18 @@ def score(model: PipelineModel, valid: DataFrame, keep: tuple[str, ...] = ("msg_
     return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias("fraud_probability"))
 
 
-def evaluate(model: PipelineModel, valid: DataFrame, cases: DataFrame) -> DataFrame:
-    """(metric, value) rows: split sizes and held-out area under ROC."""
-    rows = labeled_features(valid, cases)
+def train_and_evaluate(valid: DataFrame, cases: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """The fitted model and its metrics; labeled rows are worked out once for both."""
+    rows = labeled_features(valid, cases).persist()
+    try:
+        model = _fit(rows.where(~F.col("held_out")), 0.001)
+        return model, evaluate(model, rows)
+    finally:
+        rows.unpersist()
+
+
+def evaluate(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """(metric, value) rows for labeled features: split sizes and held-out area under ROC."""
     test = rows.where(F.col("held_out"))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     sizes = rows.agg(
@@ -110,7 +120,7 @@ def evaluate(model: PipelineModel, valid: DataFrame, cases: DataFrame) -> DataFr
     metrics.append(("heldout_auc", float(auc)))
     metrics.append(("intercept", float(lr.intercept)))
     metrics += [(f"coef_{name}", float(c)) for name, c in zip(FEATURES, lr.coefficients.toArray())]
-    return valid.sparkSession.createDataFrame(metrics, "metric string, value double")
+    return rows.sparkSession.createDataFrame(metrics, "metric string, value double")
 
 
 def score_drift(scores: DataFrame, accuracy: int = 10000) -> DataFrame:

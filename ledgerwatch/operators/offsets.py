@@ -5,7 +5,7 @@ record of that partition in one task. Offsets are instead cut into fixed
 buckets of ``bucket_size`` consecutive offsets: gaps inside a bucket come
 from a window over that bucket only (at most ``bucket_size`` rows per task),
 and gaps between buckets from each bucket's smallest and largest offset,
-a table with one row per bucket. The records are scanned once.
+a table with one row per bucket. Each of the two steps scans the records.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import codec
+from ledgerwatch.schema import WAREHOUSE_TYPES
 
 
 def operational_projection(scored: DataFrame) -> DataFrame:
@@ -58,26 +59,11 @@ def warehouse_projection(scored: DataFrame) -> DataFrame:
 
 
 def warehouse_conform(rows: DataFrame) -> DataFrame:
-    """Conform to the warehouse table: ``channel`` renamed ``transaction_type``
-    and ``location`` dropped when present, eight typed columns, nulls kept.
-    Identifying columns (msg_id, stream and batch ids) are carried along."""
-    df = rows
-    if "channel" in df.columns:
-        df = df.withColumnRenamed("channel", "transaction_type")
-    if "location" in df.columns:
-        df = df.drop("location")
-    keep = [c for c in ("msg_id",) if c in df.columns]
-    typed = [
-        F.col("transaction_id").cast("string").alias("transaction_id"),
-        F.col("account_id").cast("string").alias("account_id"),
-        F.col("amount").cast("double").alias("amount"),
-        F.col("transaction_type").cast("string").alias("transaction_type"),
-        F.col("merchant").cast("string").alias("merchant"),
-        F.col("event_time").cast("timestamp").alias("event_time"),
-        F.col("risk_score").cast("bigint").alias("risk_score"),
-        F.col("is_fraud").cast("boolean").alias("is_fraud"),
-    ]
-    return df.select(*keep, *typed)
+    """The warehouse table's columns and types, after ``msg_id`` if there is
+    one. Its ``transaction_type`` is the channel; nulls are kept."""
+    named = rows if "transaction_type" in rows.columns else rows.withColumnRenamed("channel", "transaction_type")
+    key = [c for c in rows.columns if c == "msg_id"]
+    return named.select(*key, *[F.col(name).cast(kind) for name, kind in WAREHOUSE_TYPES.items()])
 
 
 # Reference SQL (DuckDB) for the shapes above, over the scored rows stated in

@@ -326,11 +326,9 @@ def fraud_model_train(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerwatch.operators import model
     from ledgerwatch.session import work_dir
 
-    valid = valid_rows(spark, folder)
-    cases = case_rows(spark, folder)
-    fitted = model.train(valid, cases)
+    fitted, metrics = model.train_and_evaluate(valid_rows(spark, folder), case_rows(spark, folder))
     fitted.write().save(work_dir(spark, "fraud_model"))
-    return model.evaluate(fitted, valid, cases)
+    return metrics
 
 
 def case_backlog_by_age(

@@ -69,16 +69,18 @@ ARCHIVE_COLUMNS = tuple(f.name for f in ARCHIVE_SCHEMA.fields)
 SCORED_COLUMNS = ("msg_id",) + TRANSACTION_COLUMNS + ("risk_score", "is_fraud")
 
 # Warehouse table shape: channel travels as transaction_type, location is dropped.
-WAREHOUSE_COLUMNS = (
-    "transaction_id",
-    "account_id",
-    "amount",
-    "transaction_type",
-    "merchant",
-    "event_time",
-    "risk_score",
-    "is_fraud",
-)
+# Columns of the warehouse table, in order, with their types.
+WAREHOUSE_TYPES = {
+    "transaction_id": "string",
+    "account_id": "string",
+    "amount": "double",
+    "transaction_type": "string",
+    "merchant": "string",
+    "event_time": "timestamp",
+    "risk_score": "bigint",
+    "is_fraud": "boolean",
+}
+WAREHOUSE_COLUMNS = tuple(WAREHOUSE_TYPES)
 
 # The typed operational table, which has no message id.
 OPERATIONAL_TABLE_COLUMNS = ("transaction_id", "account_id", "amount", "risk_score", "is_fraud", "timestamp")

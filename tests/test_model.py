@@ -11,8 +11,8 @@ def test_model_beats_amount_alone_on_held_out_rows(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     valid = batch.valid_rows(spark, folder)
     cases = batch.case_rows(spark, folder)
-    fitted = model.train(valid, cases)
-    metrics = {r.metric: r.value for r in model.evaluate(fitted, valid, cases).collect()}
+    fitted, found = model.train_and_evaluate(valid, cases)
+    metrics = {r.metric: r.value for r in found.collect()}
     assert metrics["heldout_rows"] >= 1000
     held = model.labeled_features(valid, cases).where("held_out")
     amount_only = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="log_amount").evaluate(held)
