@@ -4,10 +4,12 @@
 2. Each node gets MinHash values in bands; rows and bands follow from the
    threshold and the wanted recall. Nodes that share a band hash are linked to
    the smallest node with that hash, and connected candidates get one number.
-3. Candidates are brought together, whole texts once for most of them, and
-   every pair among them is verified on the full n-gram sets by counting common
-   n-grams. A set of candidates that is too large for a task is cut into blocks,
-   and each pair of blocks is a task of its own, so that no pair is lost.
+3. Connected candidates are brought together, whole texts once for most of them,
+   and every pair among them is verified on the full n-gram sets by counting common
+   n-grams. A set that is too large for a task is compared band by band, so that
+   chance links that chain many texts together cost nothing; each pair counts in
+   the first band that it shares. Where nearly all of a large set is alike, it is cut
+   into blocks instead, and each pair of blocks is a task of its own.
 
 Only counts and links to a group's root leave a task, never all pairs.
 """
@@ -16,9 +18,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +34,7 @@ from .hashing import mix, row_slices, shingle_hashes
 WORDS = 5
 HASHES = 256
 BLOCK = 1_000
+USUAL_BYTES = 32_768
 
 
 def banding(threshold: float, recall: float, hashes: int = HASHES) -> tuple[int, int]:
@@ -101,6 +107,9 @@ def _verified(threshold: float, words: int):
         text = group["text"].combine_chunks()
         text = text if isinstance(text, pa.Array) else text.chunk(0)
         node, copies = group["node"].to_numpy(), group["copies"].to_numpy()
+        band = group["band"][0].as_py()
+        if band >= 0:
+            signs = np.array(group["bands"].to_pylist())
         links, parent = np.zeros(len(node), np.int64), np.arange(len(node))
 
         def root(i: int) -> int:
@@ -110,6 +119,8 @@ def _verified(threshold: float, words: int):
             return i
 
         for i, found in similar_pairs(text, threshold, left, words):
+            if band >= 0:
+                found = found[(signs[found] == signs[i]).argmax(axis=1) == band]
             links[i] += copies[found].sum()
             links[found] += copies[i]
             for j in found:
@@ -120,6 +131,47 @@ def _verified(threshold: float, words: int):
     return verify
 
 
+def _texts_sent(size: str, block: int):
+    """How many texts go to tasks when a set is cut into blocks that are compared in pairs."""
+    return F.col(size) * F.ceil(F.col(size) / block)
+
+
+def comparison_groups(sets: DataFrame, bands: int, block: int = BLOCK) -> DataFrame:
+    """Who is compared with whom: a row for each node and each group that it is part of.
+
+    ``sets`` has node, component, weight and bands. Rows that agree in band, unit,
+    low and high are one group. In a crossing group, only pairs of a node on the
+    right side and one on the left are compared, otherwise all. band is -1 where a
+    group holds whole components; elsewhere its nodes agree in that band.
+    """
+    sizes = sets.groupBy("component").agg(F.sum("weight").alias("size"))
+    total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+    bins = max(1, math.ceil((total or 0) / block))
+    whole = sets.join(sizes, "component")
+    unit = F.when(F.col("size") <= block, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(-1 - F.col("component"))
+    by_band = None
+    if (largest or 0) > block:
+        placed = whole.where(F.col("size") > block).select("component", "node", "weight", "bands", F.posexplode("bands").alias("band", "unit"))
+        ends = [end(F.col("bands")[k]).alias(f"{name}{k}") for k in range(bands) for name, end in (("least", F.min), ("most", F.max))]
+        met_before = reduce(or_, [(F.col("band") > k) & (F.col(f"least{k}") == F.col(f"most{k}")) for k in range(bands)])
+        places = placed.groupBy("component", "band", "unit").agg(F.count("*").alias("n"), F.sum("weight").alias("size"), *ends)
+        places = cut_lineage(places.where((F.col("n") > 1) & ~met_before).select("component", "band", "unit", "size"))
+        sent = places.groupBy("component").agg(F.sum(_texts_sent("size", block)).alias("sent"))
+        loose = cut_lineage(sizes.join(sent, "component").where(F.col("sent") < _texts_sent("size", block)).select("component"))
+        by_band = placed.drop("weight").join(places.join(loose, "component", "left_semi"), ["component", "band", "unit"])
+        whole = whole.join(loose, "component", "left_anti")
+    members = whole.select("node", F.lit(-1).alias("band"), unit.alias("unit"), "size", F.lit(None).cast("array<bigint>").alias("bands"))
+    if by_band is not None:
+        members = members.union(by_band.select("node", "band", "unit", "size", "bands"))
+    parts = F.ceil(F.col("size") / block).cast("int")
+    members = members.withColumns({"parts": parts, "part": F.pmod(F.xxhash64("node"), parts).cast("int")})
+    members = members.select("node", "band", "unit", "bands", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    return members.select(
+        "node", "band", "unit", "bands", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+        (F.col("part") != F.col("other")).alias("crossing"), (F.col("part") > F.col("other")).alias("right_side"),
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -139,7 +191,9 @@ def near_duplicates(
     Equal texts apart from case are always linked, except that texts without
     words, null among them, link to nothing and stay. Rows that repeat an id
     are copies of each other if their texts are equal. Other columns of
-    ``docs`` are not read.
+    ``docs`` are not read. At least the share ``recall`` of links at the threshold is
+    found, and more of closer ones. A task compares about ``block`` texts of usual
+    length; a long text counts as several.
     """
     bands, rows = banding(threshold, recall, hashes)
 
@@ -147,34 +201,25 @@ def near_duplicates(
         for batch in batches:
             values = band_hashes(batch["text"], bands, rows, words)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), bands).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["doc"], batch["code"], lists], ["doc", "code", "bands"])
+            weight = pc.add(pc.divide(pc.binary_length(batch["text"]).cast(pa.int64()), USUAL_BYTES), 1)
+            yield pa.RecordBatch.from_arrays([batch["doc"], batch["code"], weight, lists], ["doc", "code", "weight", "bands"])
 
     id_type = docs.schema[id_column].dataType.simpleString()
     code = F.unhex(F.md5(F.lower(F.col("text")).cast("binary")))
     read = docs.select(F.col(id_column).alias("doc"), whole_text(text_column).alias("text")).select("doc", "text", code.alias("code"))
-    signed = read.mapInArrow(sign, f"doc {id_type}, code binary, bands array<bigint>").where("bands[0] != 0")
-    nodes = signed.groupBy("code").agg(F.min("doc").alias("holder"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+    signed = read.mapInArrow(sign, f"doc {id_type}, code binary, weight bigint, bands array<bigint>").where("bands[0] != 0")
+    nodes = signed.groupBy("code").agg(F.min("doc").alias("holder"), F.count("*").alias("copies"), F.first("weight").alias("weight"), F.first("bands").alias("bands"))
     nodes = cut_lineage(nodes).withColumn("node", F.monotonically_increasing_id())
 
     placed = nodes.select("node", F.explode("bands").alias("place"))
     meeting = placed.groupBy("place").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
     candidates = cut_lineage(components(placed.join(meeting.select("place", "least"), "place").select("node", "least")))
 
-    sizes = candidates.groupBy("component").agg(F.count("*").alias("n"))
-    total = candidates.count()
-    bins = max(1, math.ceil(total / block))
-    parts = F.ceil(F.col("n") / block).cast("int")
-    grouped = candidates.join(sizes, "component").select("node", "component", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"))
-    together = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(-1 - F.col("component"))
-    grouped = grouped.select("node", "part", together.alias("bin"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    grouped = grouped.select(
-        "node", "bin", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-        (F.col("part") != F.col("other")).alias("crossing"), (F.col("part") > F.col("other")).alias("right_side"),
-    )
+    grouped = comparison_groups(candidates.join(nodes.select("node", "weight", "bands"), "node"), bands, block)
     wanted = candidates.join(nodes.select("node", "code", "holder", "copies"), "node").select("node", "code", "holder", "copies")
     texts = read.join(wanted.withColumnRenamed("code", "wanted"), (F.col("code") == F.col("wanted")) & F.col("doc").eqNullSafe(F.col("holder")))
     texts = texts.select("node", "copies", "text").dropDuplicates(["node"])
-    groups = grouped.join(texts, "node").groupBy("bin", "low", "high")
+    groups = grouped.join(texts, "node").groupBy("band", "unit", "low", "high")
     verified = cut_lineage(groups.applyInArrow(_verified(threshold, words), "node bigint, root bigint, links bigint"))
 
     classes = components(verified.select("node", "root"))

@@ -85,6 +85,34 @@ def test_near_duplicates_equal_brute_force(spark, texts, block):
         assert got[i].kept == (got[i].class_id == i)
 
 
+def test_a_chain_of_candidates_is_compared_link_by_link(spark):
+    n = 500
+    chain = [(i, 0, 1, [i // 2, 10_000 + (i + 1) // 2]) for i in range(n)]
+    alike = [(n + i, n, 1, [5, 20_000 + i % 2]) for i in range(30)]
+    sets = spark.createDataFrame(chain + alike, "node bigint, component bigint, weight bigint, bands array<bigint>")
+    groups = near_duplicates.comparison_groups(sets, bands=2, block=20).groupBy("band", "unit", "low", "high", "crossing").agg(
+        F.collect_list("node").alias("nodes"), F.count_if("right_side").alias("right")
+    )
+    pairs = {True: 0, False: 0}
+    for g in groups.collect():
+        size = len(g.nodes)
+        pairs[min(g.nodes) < n] += g.right * (size - g.right) if g.crossing else size * (size - 1) // 2
+    assert pairs == {True: n - 1, False: 30 * 29 // 2}
+
+
+@pytest.mark.parametrize("step", [2, 6, 12])
+def test_overlapping_texts_are_linked_also_in_large_sets(spark, step):
+    words = prose(5, 1000).split()
+    texts = [" ".join(words[i : i + 100]) for i in range(0, 60 * step, step)]
+    got = near_duplicates.near_duplicates(table(spark, texts), block=8).collect()
+    sets = [shingles(t) for t in texts]
+    linked = {i: sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+    found = {r.doc_id: r.n_links for r in got}
+    assert all(found[i] <= linked[i] for i in linked)
+    assert sum(found.values()) >= 0.98 * sum(linked.values())
+    assert len({r.class_id for r in got}) == (1 if step < 12 else len(texts))
+
+
 def test_banding_reaches_the_recall():
     bands, per_band = near_duplicates.banding(0.8, 0.99)
     assert 1 - (1 - 0.8**per_band) ** bands >= 0.99
