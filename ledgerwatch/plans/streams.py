@@ -17,11 +17,15 @@ from ledgerwatch.operators import transactions as tx
 from ledgerwatch.schema import SCORED_COLUMNS, WAREHOUSE_COLUMNS
 from ledgerwatch.session import use_utc, work_dir
 from ledgerwatch.sinks.endpoint import Endpoint
+from ledgerwatch.sources.tables import case_outcomes
 from ledgerwatch.sources.topic import TopicSource, landed_topic
 from ledgerwatch.streaming import reports as sr
 from ledgerwatch.streaming.fanout import latest_batch_counts
 from ledgerwatch.streaming.job import TransactionStreamJob, await_all, operational_table_query
+from ledgerwatch.streaming.late_minutes import corrected_counts, minute_counts_query
 from ledgerwatch.streaming.loader import load_processed_zone
+from ledgerwatch.streaming.overdue import overdue_alerts
+from ledgerwatch.streaming.resends import resend_removal_query
 
 RAW_ZONE_COLUMNS = ("msg_id", "transaction_id", "account_id", "amount", "channel", "merchant", "location", "event_time", "payload", "event_date")
 INVALID_ZONE_COLUMNS = RAW_ZONE_COLUMNS[:-1] + ("reject_reasons", "event_date")
@@ -194,3 +198,29 @@ def lake_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         await_all([load_processed_zone(spark, job.zone("processed"), job.warehouse, f"{root}/checkpoints/load")])
     return job.read_delivered(spark, "warehouse").select(*WAREHOUSE_TABLE_COLUMNS)
+
+
+def resend_removal_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored transactions without the copies that a producer sent again within 15 minutes."""
+    source, root = _setup(spark, folder, "resend_removal_stream")
+    kept = Endpoint.files(f"{root}/kept")
+    await_all([resend_removal_query(source.read_stream(spark), kept, f"{root}/checkpoints/kept")])
+    return kept.read(spark).select(*SCORED_COLUMNS)
+
+
+def late_minute_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions per closed minute, those that arrived after closing included."""
+    source, root = _setup(spark, folder, "late_minute_corrections")
+    closed, late = Endpoint.files(f"{root}/closed"), Endpoint.files(f"{root}/late")
+    await_all([minute_counts_query(source.read_stream(spark), closed, late, f"{root}/checkpoints/minutes")])
+    return corrected_counts(spark, closed, late)
+
+
+def overdue_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud alerts for which nobody opened an investigation within 24 hours."""
+    source, root = _setup(spark, folder, "overdue_alerts_stream")
+    schema = case_outcomes(spark, folder).schema
+    opened = spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/case_outcomes.parque[t]")
+    alerts = overdue_alerts(source.read_stream(spark), opened)
+    await_all([sr.append_query(alerts, f"{root}/overdue", f"{root}/checkpoints/overdue")])
+    return spark.read.schema(alerts.schema).parquet(f"{root}/overdue")

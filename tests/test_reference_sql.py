@@ -9,7 +9,7 @@ import pytest
 
 from ledgerwatch.operators import analytics, archive, audit, cases, dedup, movements, offsets, quality, reports, shapes, text, tiers, transactions
 from ledgerwatch.plans import batch, lake, streams
-from ledgerwatch.streaming import reports as stream_reports
+from ledgerwatch.streaming import overdue, reports as stream_reports
 
 REFERENCE = {
     "raw_archive_dedup": dedup.ARCHIVE_ROW_COUNTS_SQL,
@@ -80,6 +80,7 @@ WRITING = {
     "merchant_volume_stream": (streams.merchant_volume_stream, stream_reports.MERCHANT_VOLUME_SQL),
     "daily_counts_stream": (streams.daily_counts_stream, stream_reports.DAILY_COUNTS_SQL),
     "invalid_rate_stream": (streams.invalid_rate_stream, stream_reports.INVALID_RATE_SQL),
+    "overdue_alerts_stream": (streams.overdue_alerts_stream, overdue.OVERDUE_ALERTS_SQL),
     "sink_consistency_audit": (lake.sink_consistency_audit, audit.SINK_AUDIT_SQL),
     "analytics_tables_build": (lake.analytics_tables_build, analytics.ANALYTICS_TABLES_SQL),
     "raw_replay": (lake.raw_replay, archive.RAW_REPLAY_SQL),
