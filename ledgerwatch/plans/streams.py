@@ -26,6 +26,7 @@ from ledgerwatch.streaming.late_minutes import corrected_counts, minute_counts_q
 from ledgerwatch.streaming.loader import load_processed_zone
 from ledgerwatch.streaming.overdue import overdue_alerts
 from ledgerwatch.streaming.resends import resend_removal_query
+from ledgerwatch.streaming.sessions import session_query, sessions
 
 RAW_ZONE_COLUMNS = ("msg_id", "transaction_id", "account_id", "amount", "channel", "merchant", "location", "event_time", "payload", "event_date")
 INVALID_ZONE_COLUMNS = RAW_ZONE_COLUMNS[:-1] + ("reject_reasons", "event_date")
@@ -224,3 +225,11 @@ def overdue_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     alerts = overdue_alerts(source.read_stream(spark), opened)
     await_all([sr.append_query(alerts, f"{root}/overdue", f"{root}/checkpoints/overdue")])
     return spark.read.schema(alerts.schema).parquet(f"{root}/overdue")
+
+
+def account_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of transactions of one account that are less than 30 minutes apart."""
+    source, root = _setup(spark, folder, "account_sessions_stream")
+    sums = Endpoint.files(f"{root}/sums")
+    await_all([session_query(source.read_stream(spark), sums, f"{root}/checkpoints/sums")])
+    return sessions(sums.read(spark))

@@ -1,4 +1,4 @@
-"""Streams that drop resends, correct closed minutes and report overdue alerts.
+"""Streams that drop resends, correct closed minutes, report overdue alerts and keep sessions.
 
 All messages and cases here are made up for the tests.
 """
@@ -18,6 +18,7 @@ from ledgerwatch.streaming.job import await_all
 from ledgerwatch.streaming.late_minutes import corrected_counts, minute_counts_query
 from ledgerwatch.streaming.overdue import overdue_alerts
 from ledgerwatch.streaming.resends import resend_removal_query
+from ledgerwatch.streaming.sessions import session_query, sessions
 
 MINUTE = dt.timedelta(minutes=1)
 
@@ -71,3 +72,23 @@ def test_alerts_without_a_timely_case_are_reported_once(spark, scratch):
         await_all([sr.append_query(alerts, f"{scratch}/overdue", f"{scratch}/checkpoint")])
         got = spark.read.parquet(f"{scratch}/overdue").where(F.col("due_at") == F.lit(T0 + 24 * hour))
         assert sorted(r.transaction_id for r in got.collect()) == ["b", "c", "f", "late"]
+
+
+@pytest.mark.parametrize("cuts", [[], [30, 31, 150]])
+def test_sessions_equal_a_plain_loop_in_any_order_of_arrival(spark, scratch, cuts):
+    rng = random.Random(8)
+    events = [("busy", rng.randrange(3000)) for _ in range(150)] + [(f"account {i % 5}", rng.choice([0, 29, 30, 60, 89, 200])) for i in range(50)]
+    rng.shuffle(events)
+    expected = {}
+    for account, at in sorted(events):
+        runs = expected.setdefault(account, [])
+        if runs and at - runs[-1][-1] < 30:
+            runs[-1].append(at)
+        else:
+            runs.append([at])
+    bodies = [body(account_id=a, location=None if at % 2 else f"town {at % 3}", timestamp=(T0 + at * MINUTE).isoformat()) for a, at in events]
+    sums = Endpoint.files(f"{scratch}/sums")
+    in_runs(spark, scratch, bodies, [T0] * len(bodies), cuts, lambda r: session_query(r, sums, f"{scratch}/checkpoint"))
+    start = T0.replace(tzinfo=None)
+    got = sorted((r.account_id, (r.session_start - start) // MINUTE, (r.session_end - start) // MINUTE, r.txn_count, r.location_count) for r in sessions(sums.read(spark)).collect())
+    assert got == sorted((a, s[0], s[-1], len(s), len({x % 3 for x in s if x % 2 == 0})) for a, runs in expected.items() for s in runs)
