@@ -6,6 +6,8 @@ collected to the driver and nulls stay null (never the text "None").
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,11 +60,11 @@ def warehouse_projection(scored: DataFrame) -> DataFrame:
     return scored.withColumn("account_id", F.col("account_id").cast("string"))
 
 
-def warehouse_conform(rows: DataFrame) -> DataFrame:
-    """The warehouse table's columns and types, after ``msg_id`` if there is
-    one. Its ``transaction_type`` is the channel; nulls are kept."""
+def warehouse_conform(rows: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
+    """The warehouse table's columns and types, after those of ``keep`` that
+    there are. Its ``transaction_type`` is the channel; nulls are kept."""
     named = rows if "transaction_type" in rows.columns else rows.withColumnRenamed("channel", "transaction_type")
-    key = [c for c in rows.columns if c == "msg_id"]
+    key = [c for c in keep if c in rows.columns]
     return named.select(*key, *[F.col(name).cast(kind) for name, kind in WAREHOUSE_TYPES.items()])
 
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from ledgerwatch.operators import analytics, archive, audit, cases, dedup, movements, offsets, quality, reports, shapes, text, tiers, transactions
-from ledgerwatch.plans import batch, lake, streams
+from ledgerwatch.plans import batch, checked_load, lake, streams
 from ledgerwatch.streaming import overdue, reports as stream_reports, sessions
 
 REFERENCE = {
@@ -80,6 +80,7 @@ WRITING = {
     "merchant_volume_stream": (streams.merchant_volume_stream, stream_reports.MERCHANT_VOLUME_SQL),
     "daily_counts_stream": (streams.daily_counts_stream, stream_reports.DAILY_COUNTS_SQL),
     "invalid_rate_stream": (streams.invalid_rate_stream, stream_reports.INVALID_RATE_SQL),
+    "checked_warehouse_load": (checked_load.checked_warehouse_load, checked_load.CHECKED_LOAD_SQL),
     "account_sessions_stream": (streams.account_sessions_stream, sessions.ACCOUNT_SESSIONS_SQL),
     "overdue_alerts_stream": (streams.overdue_alerts_stream, overdue.OVERDUE_ALERTS_SQL),
     "sink_consistency_audit": (lake.sink_consistency_audit, audit.SINK_AUDIT_SQL),
