@@ -3,7 +3,7 @@
     python -m ledgerwatch JOB FOLDER [--output PATH] [--format parquet] [--show N]
     spark-submit --py-files ledgerwatch.zip ledgerwatch/__main__.py JOB FOLDER ...
 
-JOB is any job of ``ledgerwatch.plans`` (batch, streams or lake), FOLDER the
+JOB is any job of ``ledgerwatch.plans`` (batch, streams, lake or checked_load), FOLDER the
 folder holding the tables. With ``--output`` the result is written there
 (overwriting); otherwise ``--show`` rows are printed.
 """
@@ -17,13 +17,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.plans import batch, lake, streams
+from ledgerwatch.plans import batch, checked_load, lake, streams
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Public plan functions of (spark, folder, ...) that return a DataFrame."""
     found = {}
-    for module in (batch, streams, lake):
+    for module in (batch, streams, lake, checked_load):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +30,11 @@ def _closes(delay: str):
     return F.col("minute") + F.expr("INTERVAL 1 minute") + F.expr(f"INTERVAL {delay}")
 
 
+def _newest(rows: DataFrame, column: str) -> Column:
+    """The latest time in a column, as a constant that no time zone can shift."""
+    return F.timestamp_micros(F.lit(rows.agg(F.max(F.unix_micros(column))).first()[0]).cast("long"))
+
+
 @dataclass
 class MinuteCounts:
     """Appends the minutes that each batch closes to ``closed``, and rows that come too late to ``late``."""
@@ -44,17 +49,17 @@ class MinuteCounts:
         before = self.memory.before(spark, batch_id).distinct().persist()
         events = events.withColumn("minute", F.date_trunc("minute", "event_time")).persist()
         try:
-            newest_before = before.agg(F.max("newest")).first()[0]
-            newest = max(filter(None, [newest_before, events.agg(F.max("event_time")).first()[0]]), default=None)
-            too_late = F.coalesce(_closes(self.delay) <= F.lit(newest_before).cast("timestamp"), F.lit(False))
+            newest_before = _newest(before, "newest")
+            newest = F.greatest(newest_before, _newest(events, "event_time"))
+            too_late = F.coalesce(_closes(self.delay) <= newest_before, F.lit(False))
             self.late.write(events.where(too_late).select("msg_id", "event_time", "minute"), batch_id)
             counts = events.where(~too_late).groupBy("minute").agg(F.count("*").alias("txn_count"))
             still_open = before.where(F.col("minute").isNotNull()).select("minute", "txn_count")
             counts = still_open.union(counts).groupBy("minute").agg(F.sum("txn_count").alias("txn_count"))
-            closing = F.coalesce(_closes(self.delay) <= F.lit(newest).cast("timestamp"), F.lit(False))
+            closing = F.coalesce(_closes(self.delay) <= newest, F.lit(False))
             self.closed.write(counts.where(closing), batch_id)
             mark = spark.range(1).select(F.lit(None).cast("timestamp").alias("minute"), F.lit(0).cast("long").alias("txn_count"))
-            self.memory.keep(counts.where(~closing).union(mark).withColumn("newest", F.lit(newest).cast("timestamp")), batch_id)
+            self.memory.keep(counts.where(~closing).union(mark).withColumn("newest", newest), batch_id)
         finally:
             events.unpersist()
             before.unpersist()

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import T0, body, records
+from ledgerwatch.plans import streams
 from ledgerwatch.sinks.endpoint import Endpoint
 from ledgerwatch.sources.topic import TopicSource
 from ledgerwatch.streaming import reports as sr
@@ -92,3 +93,9 @@ def test_sessions_equal_a_plain_loop_in_any_order_of_arrival(spark, scratch, cut
     start = T0.replace(tzinfo=None)
     got = sorted((r.account_id, (r.session_start - start) // MINUTE, (r.session_end - start) // MINUTE, r.txn_count, r.location_count) for r in sessions(sums.read(spark)).collect())
     assert got == sorted((a, s[0], s[-1], len(s), len({x % 3 for x in s if x % 2 == 0})) for a, runs in expected.items() for s in runs)
+
+
+@pytest.mark.parametrize("job", [streams.resend_removal_stream, streams.late_minute_corrections, streams.account_sessions_stream])
+def test_a_topic_without_valid_messages_gives_no_rows(spark, scratch, job):
+    records(spark, [b"", b"[]", None]).write.parquet(f"{scratch}/txn_messages.parquet")
+    assert job(spark, scratch).count() == 0
