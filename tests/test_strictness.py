@@ -5,15 +5,17 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.codec import event_time
+from ledgerwatch.functions.codec import PLAIN_BODY_PATTERN, event_time
+from ledgerwatch.functions.validation import is_surely_valid
 from ledgerwatch.operators import reports, tiers
 from ledgerwatch.operators import transactions as tx
 from ledgerwatch.operators.text import unknown_payload_keys
 from ledgerwatch.plans import batch
 from ledgerwatch.session import use_utc
 from ledgerwatch.sinks.published import PublishedTable
+from ledgerwatch.sources.tables import topic_records
 from ledgerwatch.sources.topic import TopicSource
-from ledgerwatch.streaming.job import TransactionStreamJob, await_all
+from ledgerwatch.streaming.job import TransactionStreamJob, await_all, invalid_rows
 from helpers import body, raw_body, records
 
 
@@ -48,6 +50,28 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     assert [r.amount for r in got[:-1]] == [float(n) for n in numbers[:-1]] and got[-1].amount != got[-1].amount
 
 
+def test_ordinary_bodies_are_read_by_type_with_the_same_values(spark, data_dir):
+    table = topic_records(spark, f"{data_dir}/sf0.001")
+    text = F.col("value").cast("string")
+    by_type = table.where(text.rlike(PLAIN_BODY_PATTERN))
+    assert by_type.count() > 0.9 * table.count()
+    # A member that is neither text nor number has the whole body read by kind.
+    by_kind = by_type.withColumn("value", F.regexp_replace(text, r"^\{", '{"memo": true, ').cast("binary"))
+    assert by_kind.where(text.rlike(PLAIN_BODY_PATTERN)).isEmpty()
+    assert sorted(tx.decode_wire(by_type).collect(), key=repr) == sorted(tx.decode_wire(by_kind).collect(), key=repr)
+
+
+def test_rejected_rows_are_found_without_decoding_sound_bodies(spark, data_dir):
+    # Bodies made up for the test, each close to a valid one.
+    amounts = ["5", "0", "0.5", "-5", "999999.999999", "999999.99999999999999", "1000000", "1e7", '"5"', "null", "05", "5."]
+    bodies = [body(), None, b"", *[body().replace(b'"merchant": "', b'"merchant": "' + x) for x in (b"\xff", b"\t", b"\\q", b"\\u00f8")]]
+    bodies += [raw_body('{"transaction_id": "a", "account_id": 1, "amount": %s, "channel": "c", "merchant": "m", "location": "l", "timestamp": "t"}' % a) for a in amounts]
+    for rows in (records(spark, bodies), topic_records(spark, f"{data_dir}/odd")):
+        want = tx.invalid(tx.decode(rows)).select("msg_id", "reject_reasons")
+        assert sorted(invalid_rows(rows).select("msg_id", "reject_reasons").collect(), key=repr) == sorted(want.collect(), key=repr)
+    assert rows.where(is_surely_valid(F.col("value"))).count() > 0.8 * rows.count()
+
+
 def test_no_shuffle_between_scan_and_decoding(spark, data_dir):
     plan = batch.decoded(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
